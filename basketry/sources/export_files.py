@@ -108,13 +108,16 @@ _SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 _UNIT = "\u0001"
 
 
-def classify_lines(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFrame:
+def classify_lines(lines: DataFrame, max_broadcast_files: int = 200_000, known_small: bool = False) -> DataFrame:
     """All data lines (line_no >= 1) with their parsed values and a status.
 
     status is 'empty', 'parsed', or the reject reason: 'field_count', 'bad_date'
-    or 'bad_number'.
+    or 'bad_number'. The header table has one row per file; it is broadcast
+    after a size check, or directly when the caller knows the file count is
+    small (a micro-batch of a few files).
     """
-    heads = broadcast_if_small(_headers(lines), max_broadcast_files)
+    heads = _headers(lines)
+    heads = F.broadcast(heads) if known_small else broadcast_if_small(heads, max_broadcast_files)
     data = lines.where(F.col("line_no") >= 1).join(heads, "file_name", "left")
     well_formed = F.col("line").rlike(LINE_PATTERN)
     split = F.split(F.regexp_replace(F.col("line"), _SEPARATOR, _UNIT), _UNIT, -1)
@@ -180,9 +183,9 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def read_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_export_lines(lines: DataFrame, known_small: bool = False) -> tuple[DataFrame, DataFrame]:
     """(parsed rows, rejected lines) of export files given as text lines."""
-    classified = classify_lines(lines)
+    classified = classify_lines(lines, known_small=known_small)
     return parsed_lines(classified), rejected_lines(classified)
 
 
