@@ -65,3 +65,28 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_CONF = "spark.basketry.pyfile"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Functions run in ``mapInPandas`` and ``applyInPandas`` are unpickled on the
+    executors, which need the package. A zip of it is added with ``addPyFile``;
+    where the package is installed on the executors this changes nothing.
+    """
+    if spark.conf.get(_SHIPPED_CONF, None):
+        return
+    import zipfile
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="basketry-py-", dir=os.environ.get("TMPDIR", "/tmp"))
+    archive = os.path.join(folder, "basketry.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in root.rglob("*.py"):
+            zf.write(path, Path("basketry") / path.relative_to(root))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, archive)
