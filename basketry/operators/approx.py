@@ -102,10 +102,20 @@ def approx_rfm_scores(metrics: DataFrame, buckets: int = 5, sample_size: int = 2
     )
 
 
-def approx_monthly_distinct_counts(stg: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct orders, customers and products per month (HyperLogLog++)."""
+def approx_monthly_distinct_counts(stg: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Approximate distinct orders, customers and products per month (HLL sketches).
+
+    Each task builds one mergeable DataSketches HLL sketch per month and column
+    (2^lg_config_k buckets, relative standard error about 1.04 / 2^(lg_config_k/2),
+    0.4% at the default; exact while a sketch is still in its small-set mode),
+    so only sketches are shuffled, never the distinct values.
+    """
+
+    def estimate(col: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("bigint")
+
     return stg.groupBy(year_month().alias("year_month")).agg(
-        F.approx_count_distinct("invoice", rsd).cast("bigint").alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"),
-        F.approx_count_distinct("stock_code", rsd).cast("bigint").alias("products"),
+        estimate("invoice").alias("orders"),
+        estimate("customer_id").alias("customers"),
+        estimate("stock_code").alias("products"),
     )
