@@ -49,8 +49,16 @@ def is_cancellation(prefix: str = "C") -> Column:
 
 
 def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop rows with a null in any of ``cols``."""
-    return df.dropna(how="any", subset=cols)
+    """Drop rows with a null in any of ``cols``.
+
+    Written as ``IS NOT NULL`` predicates (not ``dropna``) so the Parquet scan
+    receives them as pushed filters.
+    """
+    keep = None
+    for c in cols:
+        term = F.col(c).isNotNull()
+        keep = term if keep is None else keep & term
+    return df if keep is None else df.where(keep)
 
 
 def dedup_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -60,7 +68,7 @@ def dedup_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 def drop_cancellations(df: DataFrame, prefix: str = "C") -> DataFrame:
     """Drop cancellation invoices. Null invoices and other prefixes such as 'A' stay."""
-    return df.where(~is_cancellation(prefix))
+    return df.where(F.col("invoice").isNull() | ~F.col("invoice").startswith(prefix))
 
 
 def add_total_price(df: DataFrame) -> DataFrame:
