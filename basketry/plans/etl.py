@@ -37,9 +37,9 @@ def read_export_files(spark: SparkSession, folder: str, out: str | None = None)
     Returns the snapshot: typed lines with file name, line number and drop date.
     """
     base = _out(spark, out, "export")
-    parsed, rejected = parse_drops(spark, folder)
-    sinks.snapshot_parquet(rejected, f"{base}/quarantine")
-    sinks.snapshot_parquet(parsed, f"{base}/raw_snapshot")
+    with X.classified_once(tables.csv_drops(spark, folder)) as classified:
+        sinks.snapshot_parquet(X.rejected_lines(classified), f"{base}/quarantine")
+        sinks.snapshot_parquet(X.parsed_lines(classified), f"{base}/raw_snapshot")
     return spark.read.parquet(f"{base}/raw_snapshot").select(*X.PARSED_COLUMNS)
 
 
@@ -64,9 +64,9 @@ def etl_daily_full_load(
     the table are all replaced, never appended.
     """
     base = _out(spark, out, "etl")
-    parsed, rejected = parse_drops(spark, folder)
-    sinks.snapshot_parquet(rejected, f"{base}/quarantine")
-    sinks.snapshot_parquet(parsed.select(*RAW_COLUMNS), f"{base}/raw_snapshot")
+    with X.classified_once(tables.csv_drops(spark, folder)) as classified:
+        sinks.snapshot_parquet(X.rejected_lines(classified), f"{base}/quarantine")
+        sinks.snapshot_parquet(X.parsed_lines(classified).select(*RAW_COLUMNS), f"{base}/raw_snapshot")
     raw = tables.read_parquet(spark, f"{base}/raw_snapshot")
     clean = cleaning.clean_sales(raw)
     uri = sinks.publish(clean, publish_uri or f"{base}/published/sales")
@@ -122,11 +122,12 @@ def incremental_load(
         days = pending_days[i : i + step]
         batch_files = files.where(F.col("drop_date").isin(days))
         batch = lines.join(batch_files.select("file_name"), "file_name", "left_semi")
-        clean, rejected = _clean_batch(batch)
-        append_new_rows(spark, clean, data)
-        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "drop_date"
-        ).parquet(quarantine)
+        with X.classified_once(batch) as classified:
+            clean = cleaning.clean_sales(X.parsed_lines(classified).select(*RAW_COLUMNS))
+            append_new_rows(spark, clean, data)
+            X.rejected_lines(classified).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("drop_date").parquet(quarantine)
         batch_files.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(log)
         runs += 1
     return sinks.read_clean_parquet(spark, data).select(*SALES_COLUMNS)

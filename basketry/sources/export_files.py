@@ -10,6 +10,10 @@ line is quarantined with a reason instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,14 +112,29 @@ _SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 _UNIT = "\u0001"
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Lines spread over at least the cluster's default parallelism.
+
+    Parsing is CPU-bound regular-expression work on little data, so an input of
+    a few large files (or a single row group) is shuffled round-robin first; an
+    input that already has enough splits is left as it is, with no shuffle.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target)
+    return lines
+
+
 def classify_lines(lines: DataFrame, max_broadcast_files: int = 200_000, known_small: bool = False) -> DataFrame:
     """All data lines (line_no >= 1) with their parsed values and a status.
 
     status is 'empty', 'parsed', or the reject reason: 'field_count', 'bad_date'
     or 'bad_number'. The header table has one row per file; it is broadcast
-    after a size check, or directly when the caller knows the file count is
-    small (a micro-batch of a few files).
+    after a size check, or directly when the caller knows the input is small (a
+    micro-batch of a few files, which is then also parsed where it lies).
     """
+    if not known_small:
+        lines = spread_lines(lines)
     heads = _headers(lines)
     heads = F.broadcast(heads) if known_small else broadcast_if_small(heads, max_broadcast_files)
     data = lines.where(F.col("line_no") >= 1).join(heads, "file_name", "left")
@@ -183,6 +202,21 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def classified_once(lines: DataFrame, known_small: bool = False) -> Iterator[DataFrame]:
+    """Classified lines, computed once for several consumers and released on exit.
+
+    A filter on the status would otherwise be pushed below the parsing
+    projections with their expressions inlined, so each consumer would parse
+    every line twice. The cache is rebuilt from lineage if an executor is lost.
+    """
+    classified = classify_lines(lines, known_small=known_small).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield classified
+    finally:
+        classified.unpersist()
+
+
 def read_export_lines(lines: DataFrame, known_small: bool = False) -> tuple[DataFrame, DataFrame]:
     """(parsed rows, rejected lines) of export files given as text lines."""
     classified = classify_lines(lines, known_small=known_small)

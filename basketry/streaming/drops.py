@@ -103,9 +103,9 @@ class DropStore:
     def loaded_rows(self) -> DataFrame:
         return self._visible(self.rows, ROWS_SCHEMA, self.committed()).select(*SALES_COLUMNS)
 
-    def fresh_rows(self, batch: DataFrame, batch_id: int, done: set[int]) -> DataFrame:
-        """Clean rows of ``batch`` not already loaded by a committed batch."""
-        parsed, rejected = X.read_export_lines(batch, known_small=True)
+    def fresh_rows(self, classified: DataFrame, batch_id: int, done: set[int]) -> DataFrame:
+        """Clean rows of the batch's classified lines not already loaded by a committed batch."""
+        parsed, rejected = X.parsed_lines(classified), X.rejected_lines(classified)
         self._write(rejected.withColumn(BATCH, F.lit(batch_id).cast("long")), self.quarantine, [BATCH])
         clean = cleaning.clean_sales(parsed.select(*RAW_COLUMNS))
         months = sinks.month_values(clean)
@@ -151,13 +151,10 @@ def _run(stream: DataFrame, store: DropStore, checkpoint: str, handle) -> None:
         done = store.committed()
         if batch_id in done:
             return
-        batch = batch.persist()
-        try:
-            fresh = store.append(store.fresh_rows(batch, batch_id, done), batch_id)
+        with X.classified_once(batch, known_small=True) as classified:
+            fresh = store.append(store.fresh_rows(classified, batch_id, done), batch_id)
             handle(fresh, batch_id, done)
             store.commit(batch_id)
-        finally:
-            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(process)
