@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.schema import MONEY, RAW_COLUMNS
+from basketry.sources.export_files import parse_timestamp
 
 # Clean lines in DuckDB SQL over a view named retail_lines; the queries' own
 # reference SQL builds on it.
@@ -66,6 +67,19 @@ def dedup_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(cols or RAW_COLUMNS)
 
 
+def parse_invoice_date(df: DataFrame, fmt: str | None = None, col: str = "invoice_date") -> DataFrame:
+    """Invoice dates given as text, to ``timestamp_ntz``.
+
+    With ``fmt`` (a Spark datetime pattern) one format is parsed and a bad value
+    raises, as a strict loader should; without it both exporter styles
+    ('yyyy-MM-dd HH:mm:ss' and 'M/d/yyyy H:mm') are accepted and a bad value
+    becomes null, for the caller to quarantine.
+    """
+    if fmt is not None:
+        return df.withColumn(col, F.to_timestamp_ntz(F.col(col), F.lit(fmt)))
+    return df.withColumn(col, parse_timestamp(F.col(col)))
+
+
 def drop_cancellations(df: DataFrame, prefix: str = "C") -> DataFrame:
     """Drop cancellation invoices. Null invoices and other prefixes such as 'A' stay."""
     return df.where(F.col("invoice").isNull() | ~F.col("invoice").startswith(prefix))

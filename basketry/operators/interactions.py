@@ -112,19 +112,36 @@ def filter_min_interactions(events: DataFrame, n: int = 5) -> DataFrame:
 
 def customer_index(events: DataFrame) -> DataFrame:
     """(customer_id, idx): 0-based, ascending id, no gaps."""
-    return dense_index(events, "customer_id")
+    return build_index(events, "customer_id")
 
 
 def item_index(events: DataFrame) -> DataFrame:
     """(stock_code, idx): 0-based in code-point order of the code text."""
-    return dense_index(events, "stock_code")
+    return build_index(events, "stock_code")
 
 
 def indexed_interactions(events: DataFrame, max_broadcast_items: int = 2_000_000) -> DataFrame:
     """The interaction matrix in dense integer coordinates (user_idx, item_idx, weight)."""
     matrix = interaction_matrix(events)
-    users = customer_index(events).withColumnRenamed("idx", "user_idx")
-    items = broadcast_if_small(item_index(events).withColumnRenamed("idx", "item_idx"), max_broadcast_items)
-    return matrix.join(users, "customer_id").join(items, "stock_code").select(
-        "user_idx", "item_idx", "weight"
-    )
+    with_users = apply_index(matrix, customer_index(events), "customer_id", "user_idx", max_broadcast_items)
+    with_items = apply_index(with_users, item_index(events), "stock_code", "item_idx", max_broadcast_items)
+    return with_items.select("user_idx", "item_idx", "weight")
+
+
+def build_index(df: DataFrame, col: str) -> DataFrame:
+    """(col, idx): dense 0-based index of the distinct non-null values, in ascending order."""
+    return dense_index(df, col)
+
+
+def apply_index(df: DataFrame, index: DataFrame, col: str, idx_col: str = "idx",
+                max_broadcast: int = 2_000_000) -> DataFrame:
+    """Replace ``col`` by its index (inner join; rows with unknown ids drop out)."""
+    ix = broadcast_if_small(index.select(col, F.col("idx").alias(idx_col)), max_broadcast)
+    return df.join(ix, col).drop(col)
+
+
+def decode_index(df: DataFrame, index: DataFrame, col: str, idx_col: str = "idx",
+                 max_broadcast: int = 2_000_000) -> DataFrame:
+    """Replace the index column ``idx_col`` by the id ``col`` it stands for."""
+    ix = broadcast_if_small(index.select(col, F.col("idx").alias(idx_col)), max_broadcast)
+    return df.join(ix, idx_col).drop(idx_col)

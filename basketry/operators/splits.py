@@ -106,14 +106,17 @@ def time_split(events: DataFrame, q: Fraction = Fraction(4, 5)) -> DataFrame:
         cutoff.alias("cutoff"),
     )
     train = sided.where(F.col("side") == "train")
-    test = (
-        sided.where(F.col("side") == "test")
-        .join(train.select("customer_id").distinct(), "customer_id", "left_semi")
-        .join(train.select("stock_code").distinct(), "stock_code", "left_semi")
-    )
+    test = drop_cold_start(sided.where(F.col("side") == "test"), train)
     return train.unionByName(test)
 
 
+def drop_cold_start(test: DataFrame, train: DataFrame) -> DataFrame:
+    """Test rows whose customer and whose item both occur in ``train`` (two semi-joins)."""
+    return test.join(train.select("customer_id").distinct(), "customer_id", "left_semi").join(
+        train.select("stock_code").distinct(), "stock_code", "left_semi"
+    )
+
+
 def split_stats(split: DataFrame) -> DataFrame:
     """Per side: lines, users, items and the side's share of all lines."""
     total = split.select(F.count(F.lit(1)).cast("double")).scalar()

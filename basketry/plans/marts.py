@@ -117,6 +117,14 @@ def mart_frames(stg: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def register_views(stg: DataFrame) -> dict[str, DataFrame]:
+    """Expose the staging relation and the six marts to SQL by name (temporary views)."""
+    frames = {"stg_sales": stg, **mart_frames(stg)}
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return frames
+
+
 def build_marts_from(stg: DataFrame, warehouse: str) -> DataFrame:
     """Register ``stg_sales``, materialise the six marts under ``warehouse``, test them.
 

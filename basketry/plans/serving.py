@@ -195,7 +195,7 @@ def serve_recommendations(model: FactorModel, n: int, csv_path: str, table: str,
     out.write.mode("overwrite").parquet(staged)
     written = out.sparkSession.read.schema(RECOMMENDATION_TABLE).parquet(staged)
     sinks.export_csv(written, csv_path)
-    return sinks.write_if_empty(written, table, location)
+    return sinks.write_recommendations(written, table, location)
 
 
 def serve_hybrid_recommendations(spark: SparkSession, folder: str, out: str | None = None,

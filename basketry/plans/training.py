@@ -91,6 +91,35 @@ def compare_on_split(split: DataFrame, k: int = 5) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
+def cross_validate(assigned: DataFrame, fit, folds: int = 3, k: int = 5) -> DataFrame:
+    """Train on all folds but one and score that one, for each fold; then the means.
+
+    ``assigned`` holds purchase lines with a ``fold`` column; ``fit`` maps train
+    lines to a ``FactorModel``. Rows (fold, users, precision, recall, f1): one
+    per fold, users = customers with lines in that fold, bought items may be
+    recommended; then fold -1 with the means of precision, recall and the
+    per-fold F1, users = all customers.
+    """
+    rows = []
+    for fold in range(folds):
+        train = assigned.where(F.col("fold") != fold).select(*EVENT_COLUMNS)
+        test = assigned.where(F.col("fold") == fold)
+        truth = test.select("customer_id", "stock_code").distinct()
+        users = test.select("customer_id").distinct()
+        m = evaluate_with_seen(fit(train), truth, users, k)
+        rows.append(m.select(F.lit(fold).cast("int").alias("fold"), "users", "precision", "recall", "f1"))
+    per_fold = reduce(DataFrame.unionByName, rows).checkpoint(eager=True)
+    all_users = assigned.select(F.count_distinct("customer_id").cast("bigint")).scalar()
+    means = per_fold.agg(
+        F.lit(-1).cast("int").alias("fold"),
+        F.lit(all_users).cast("bigint").alias("users"),
+        F.avg("precision").alias("precision"),
+        F.avg("recall").alias("recall"),
+        F.avg("f1").alias("f1"),
+    )
+    return per_fold.unionByName(means)
+
+
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     split = S.time_split(purchase_events(spark, folder))
     split = split.checkpoint(eager=True)
@@ -141,25 +170,10 @@ def hybrid_cv_train_eval(spark: SparkSession, folder: str, out: str | None = Non
     assigned = S.kfold_split(events, folds).checkpoint(eager=True)
     item_feats, tfidf_model = text_features(sales)
     items = FE.item_documents(sales).select("stock_code")
-    rows = []
-    for fold in range(folds):
-        train = assigned.where(F.col("fold") != fold).select(*EVENT_COLUMNS)
-        test = assigned.where(F.col("fold") == fold)
-        truth = test.select("customer_id", "stock_code").distinct()
-        users = test.select("customer_id").distinct()
-        model = M.fit_hybrid(train, item_features=item_feats, items=items)
-        m = evaluate_with_seen(model, truth, users, k)
-        rows.append(m.select(F.lit(fold).cast("int").alias("fold"), "users", "precision", "recall", "f1"))
-    per_fold = reduce(DataFrame.unionByName, rows).checkpoint(eager=True)
-    means = per_fold.agg(
-        F.lit(-1).cast("int").alias("fold"),
-        F.lit(None).cast("bigint").alias("users"),
-        F.avg("precision").alias("precision"),
-        F.avg("recall").alias("recall"),
-        F.avg("f1").alias("f1"),
-    ).withColumn("users", events.select(F.count_distinct("customer_id").cast("bigint")).scalar())
+    scores = cross_validate(assigned, lambda train: M.fit_hybrid(train, item_features=item_feats, items=items),
+                            folds, k)
     final = M.fit_hybrid(events, item_features=item_feats, items=items)
     served = FactorModel(final.users, final.items, {"item_features": item_feats, "terms": tfidf_model.terms},
                          final.params)
     FactorModel.from_tables(served).save(f"{base}/model")
-    return per_fold.unionByName(means.select("fold", "users", "precision", "recall", "f1"))
+    return scores

@@ -94,3 +94,17 @@ def month_values(df: DataFrame) -> list[str]:
 
 def months_filter(months: list[str]):
     return F.col(MONTH_COLUMN).isin(months) if months else F.lit(False)
+
+
+def write_recommendations(recs: DataFrame, table: str, location: str) -> DataFrame:
+    """Write (customer_id, stock_code, score, rank) as text ids, double score and bigint rank.
+
+    The table must not hold rows yet (see ``write_if_empty``).
+    """
+    out = recs.select(
+        F.col("customer_id").cast("string").alias("customer_id"),
+        F.col("stock_code").cast("string").alias("stock_code"),
+        F.col("score").cast("double").alias("score"),
+        F.col("rank").cast("bigint").alias("rank"),
+    )
+    return write_if_empty(out, table, location)
