@@ -22,11 +22,31 @@ def unit_interval(h: Column) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(_MANTISSA))
 
 
+COPY_CHUNK = 100_000
+
+
 def with_copy_index(df: DataFrame, cols: list[str], copy_col: str = "_copy") -> DataFrame:
     """Number identical rows 1..k so that each copy can hash differently.
 
     Identical rows are first counted (map-side combined), then re-expanded, so a
-    row repeated many times is never held as one group.
+    row repeated many times is never held as one group. A count above
+    ``COPY_CHUNK`` is cut into chunks of that many copies, and only those chunk
+    rows are shuffled, so the copies of one very common row are generated by
+    many tasks and no array exceeds the chunk size.
     """
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
-    return counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_k").cast("int"))).alias(copy_col))
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).cast("long").alias("_k"))
+    k = F.col("_k")
+    small = counted.where(k <= COPY_CHUNK).select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), k)).alias(copy_col))
+    chunk = F.lit(COPY_CHUNK).cast("long")
+    big = (
+        counted.where(k > COPY_CHUNK)
+        .select(*cols, "_k", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((k - 1) / chunk))).alias("_chunk"))
+        .repartition(F.xxhash64(*cols, "_chunk"))
+        .select(
+            *cols,
+            F.explode(
+                F.sequence(F.col("_chunk") * chunk + 1, F.least(k, (F.col("_chunk") + 1) * chunk))
+            ).alias(copy_col),
+        )
+    )
+    return small.unionByName(big)

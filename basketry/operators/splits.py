@@ -128,15 +128,27 @@ def split_stats(split: DataFrame) -> DataFrame:
     )
 
 
+ROWS_PER_SUBGROUP = 4_000_000
+
+
+def _buckets_for(df: DataFrame, minimum: int) -> int:
+    """At least ``minimum``, and enough that ``ROWS_PER_SUBGROUP`` rows fill one bucket."""
+    return max(minimum, -(-df.count() // ROWS_PER_SUBGROUP))
+
+
 def rank_within_groups(
-    df: DataFrame, group: list[str], order: Column, salt_buckets: int = 64
+    df: DataFrame, group: list[str], order: Column, salt_buckets: int | None = None
 ) -> DataFrame:
     """Add ``_rank`` (1-based, by ``order`` within ``group``) and ``_size`` (group size).
 
     Rows are ordered by (salt, order) inside their group, the salt taken from
     ``order``, which must be a uniform hash. Each (group, salt) sub-group is
-    ranked on its own; the sub-group offsets come from their counts.
+    ranked on its own; the sub-group offsets come from their counts. The salt
+    count grows with the row count, so even a group holding a third of all rows
+    is ranked in sub-groups of a few million rows.
     """
+    if salt_buckets is None:
+        salt_buckets = _buckets_for(df, 64)
     salted = df.withColumn("_order", order).withColumn("_salt", F.pmod(F.col("_order"), F.lit(salt_buckets)))
     keys = group + ["_salt"]
     sizes = salted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sn"))
@@ -156,12 +168,16 @@ def rank_within_groups(
     )
 
 
-def hash_rank(df: DataFrame, h: Column, buckets: int = 1024, max_broadcast: int = 1_000_000) -> DataFrame:
+def hash_rank(df: DataFrame, h: Column, buckets: int | None = None, max_broadcast: int = 1_000_000) -> DataFrame:
     """Add ``_rank`` (1-based) over all rows ordered by the hash ``h``; ``_total`` row count.
 
     Buckets are ranges of the hash, ranked separately; their offsets come from a
-    table of bucket counts, broadcast because it holds ``buckets`` rows.
+    table of bucket counts, broadcast after a size check because it holds
+    ``buckets`` rows. The bucket count grows with the row count (a few million
+    rows per bucket).
     """
+    if buckets is None:
+        buckets = _buckets_for(df, 1024)
     width = F.lit(float(buckets))
     b = F.least(F.floor(unit_interval(h) * width), F.lit(buckets - 1)).cast("int")
     with_b = df.withColumn("_h", h).withColumn("_b", b)

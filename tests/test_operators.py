@@ -75,3 +75,16 @@ def test_register_views_exposes_marts_to_sql(spark, small_dir):
     frames = mart_jobs.register_views(stg)
     assert "rfm" in frames and "stg_sales" in frames
     assert spark.sql("SELECT count(*) FROM rfm").first()[0] == frames["rfm"].count()
+
+
+def test_copy_index_numbers_every_copy_across_chunks(spark, monkeypatch):
+    from collections import Counter
+
+    from basketry.functions import hashing
+
+    monkeypatch.setattr(hashing, "COPY_CHUNK", 3)
+    rows = [("a", 1)] * 10 + [("b", 2)] * 3 + [("c", None)]
+    df = spark.createDataFrame(rows, "x string, y int")
+    got = Counter((r.x, r._copy) for r in hashing.with_copy_index(df, ["x", "y"]).collect())
+    want = Counter([("a", i) for i in range(1, 11)] + [("b", i) for i in range(1, 4)] + [("c", 1)])
+    assert got == want
