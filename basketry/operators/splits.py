@@ -128,12 +128,14 @@ def split_stats(split: DataFrame) -> DataFrame:
     )
 
 
-ROWS_PER_SUBGROUP = 4_000_000
-
-
 def _buckets_for(df: DataFrame, minimum: int) -> int:
-    """At least ``minimum``, and enough that ``ROWS_PER_SUBGROUP`` rows fill one bucket."""
-    return max(minimum, -(-df.count() // ROWS_PER_SUBGROUP))
+    """At least ``minimum`` and at least the session's shuffle partition count.
+
+    A cluster sizes its shuffle partitions to its data, so with this many
+    sub-groups even a group holding a third of all rows is cut into pieces no
+    larger than a third of one partition, without an extra pass to count rows.
+    """
+    return max(minimum, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def rank_within_groups(
@@ -144,8 +146,8 @@ def rank_within_groups(
     Rows are ordered by (salt, order) inside their group, the salt taken from
     ``order``, which must be a uniform hash. Each (group, salt) sub-group is
     ranked on its own; the sub-group offsets come from their counts. The salt
-    count grows with the row count, so even a group holding a third of all rows
-    is ranked in sub-groups of a few million rows.
+    count follows the shuffle partition count, so even a group holding a third
+    of all rows is ranked in many tasks.
     """
     if salt_buckets is None:
         salt_buckets = _buckets_for(df, 64)
@@ -173,8 +175,7 @@ def hash_rank(df: DataFrame, h: Column, buckets: int | None = None, max_broadcas
 
     Buckets are ranges of the hash, ranked separately; their offsets come from a
     table of bucket counts, broadcast after a size check because it holds
-    ``buckets`` rows. The bucket count grows with the row count (a few million
-    rows per bucket).
+    ``buckets`` rows. The bucket count follows the shuffle partition count.
     """
     if buckets is None:
         buckets = _buckets_for(df, 1024)
