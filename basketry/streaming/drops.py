@@ -70,6 +70,7 @@ class DropStore:
         self.pairs = f"{self.root}/customer_invoices"
         self.commits = f"{self.root}/_commits"
         self.quarantine = f"{self.root}/_quarantine"
+        self._done: set[int] | None = None
 
     def _write(self, df: DataFrame, path: str, partition_by: list[str]) -> None:
         (
@@ -91,9 +92,13 @@ class DropStore:
         self._write(pairs.withColumn(BATCH, F.lit(-1).cast("long")), self.pairs, [BATCH])
 
     def committed(self) -> set[int]:
-        if not sinks.path_exists(self.spark, self.commits):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(self.commits).select(BATCH).collect()}
+        """Committed batch ids: read from the commit log once per run, then kept current here."""
+        if self._done is None:
+            if sinks.path_exists(self.spark, self.commits):
+                self._done = {r[0] for r in self.spark.read.parquet(self.commits).select(BATCH).collect()}
+            else:
+                self._done = set()
+        return set(self._done)
 
     def _visible(self, path: str, struct: T.StructType, done: set[int], batch_id: int | None = None) -> DataFrame:
         """Rows written by committed batches (and the seed), never by ``batch_id`` itself."""
@@ -144,6 +149,8 @@ class DropStore:
 
     def commit(self, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], f"{BATCH} long").write.mode("append").parquet(self.commits)
+        self.committed()
+        self._done.add(batch_id)
 
 
 def _run(stream: DataFrame, store: DropStore, checkpoint: str, handle) -> None:
