@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import CLEAN_LINES_CTE
 from basketry.operators.ranking import global_ntile
+from basketry.session import ensure_checkpoint_dir
 
 RFM_METRICS_SQL = f"""
 WITH {CLEAN_LINES_CTE},
@@ -73,12 +74,18 @@ FROM rfm
 
 
 def rfm_metrics(stg: DataFrame) -> DataFrame:
-    """(customer_id, recency, frequency, monetary) per customer of the clean lines."""
+    """(customer_id, recency, frequency, monetary) per customer of the clean lines.
+
+    The per-customer aggregate (one row per customer) is checkpointed once: the
+    latest date is read from it, and the three score rankings that follow sample
+    and sort it, so the invoice lines are scanned and de-duplicated only once.
+    """
+    ensure_checkpoint_dir(stg.sparkSession)
     per_customer = stg.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_ts"),
         F.count_distinct("invoice").alias("frequency"),
         F.sum("total_price").alias("monetary"),
-    )
+    ).checkpoint(eager=True)
     latest = per_customer.select(F.max("last_ts")).scalar()
     return per_customer.select(
         "customer_id",
