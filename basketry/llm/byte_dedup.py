@@ -103,13 +103,15 @@ def repeated_starts(stretches: list[bytes], length: int) -> list[np.ndarray]:
     """For each stretch, whether the string at each start occurs elsewhere in the stretches."""
     gap = bytes([BREAK])
     data = np.frombuffer(gap.join(stretches) + gap, np.uint8)
-    order = suffixes.suffix_array(data, length)
+    ends = np.cumsum([len(s) + 1 for s in stretches])
+    reach = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(data))
+    order = suffixes.suffix_array(data, length, reach)
+    order = order[reach[order] > length]  # the others end before a whole string
     long = suffixes.common_prefixes(data, order, length) >= length
     again = np.zeros(len(data), bool)
     again[order[long]] = True
     again[order[np.flatnonzero(long) - 1]] = True
-    begins = np.cumsum([0, *(len(s) + 1 for s in stretches[:-1])])
-    return [again[a : a + len(s) - length + 1] for a, s in zip(begins, stretches)]
+    return [again[end - len(s) - 1 : end - length] for end, s in zip(ends, stretches)]
 
 
 def _compare(table: pa.Table, length: int) -> pa.Table:

@@ -74,7 +74,7 @@ def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], owners[order]
 
 
-def _settle(table: pa.Table) -> pa.Table:
+def _settle(table: pa.Table, count: bool = False) -> pa.Table:
     blocks = table.column("block").to_numpy()
     parts = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
     keys = np.concatenate(parts)
@@ -86,7 +86,7 @@ def _settle(table: pa.Table) -> pa.Table:
     low, high = np.minimum.reduceat(owners, new), np.maximum.reduceat(owners, new)
     size = np.diff(np.append(new, len(keys)))
     shared = np.repeat(low != high, size)
-    keys, owners, home = keys[shared], np.repeat(low, size)[shared], home[shared]
+    keys, owners, home = keys[shared], np.repeat(size if count else low, size)[shared], home[shared]
     order = np.argsort(home, kind="stable")
     keys, owners, home = keys[order], owners[order], home[order]
     cuts = np.flatnonzero(np.diff(home, prepend=-1)) if len(home) else np.zeros(0, np.int64)
@@ -101,9 +101,12 @@ def _settle(table: pa.Table) -> pa.Table:
     )
 
 
-def shared_keys(reports: DataFrame) -> DataFrame:
-    """For each block, its keys that have two owners or more anywhere, with the smallest owner."""
-    return reports.groupBy("bucket").applyInArrow(_settle, ANSWER)
+def shared_keys(reports: DataFrame, count: bool = False) -> DataFrame:
+    """For each block, its keys that have two owners or more anywhere, with the smallest owner.
+
+    With ``count`` the number of reports comes in place of the owner.
+    """
+    return reports.groupBy("bucket").applyInArrow(lambda table: _settle(table, count), ANSWER)
 
 
 def with_answers(blocks: DataFrame, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:

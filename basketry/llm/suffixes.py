@@ -39,36 +39,44 @@ def _next_words(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.where(at < len(keys), keys[np.minimum(at, len(keys) - 1)], np.uint64(0))
 
 
-def _sorted_directly(keys: np.ndarray, chosen: np.ndarray, depth: int) -> np.ndarray:
+def _sorted_directly(keys: np.ndarray, chosen: np.ndarray, depth: int, reach: np.ndarray | None) -> np.ndarray:
     """Sort suffixes by their first ``depth`` bytes, eight at a time, going on only with ties."""
     order = chosen[np.argsort(keys[chosen], kind="stable")]
-    group = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
+    value, group = keys[order], np.zeros(len(order), np.int64)
     open_at = np.arange(len(order))
     for offset in range(WORD, depth, WORD):
-        same = np.zeros(len(open_at), bool)
-        tied = (group[1:] == group[:-1]) & (np.diff(open_at) == 1)
-        same[1:] |= tied
-        same[:-1] |= tied
-        open_at, group = open_at[same], group[same]
+        new = np.ones(len(group), bool)
+        new[1:] = (group[1:] != group[:-1]) | (value[1:] != value[:-1])
+        group = np.cumsum(new) - 1
+        alone = new & np.append(new[1:], True)
+        going = ~alone if reach is None else ~alone & (reach[order[open_at]] > offset)
+        open_at, group = open_at[going], group[going]
         if not len(open_at):
             break
         value = _next_words(keys, order[open_at] + offset)
-        by = np.lexsort((value, group))
-        order[open_at] = order[open_at[by]]
-        value, group = value[by], group[by]
-        new = np.ones(len(group), bool)
-        new[1:] = (group[1:] != group[:-1]) | (value[1:] != value[:-1])
-        group = np.cumsum(new)
+        # most ties are copies that go on alike; only groups that part here are sorted
+        parts = np.zeros(group[-1] + 1, bool)
+        parts[group[1:][(group[1:] == group[:-1]) & (value[1:] != value[:-1])]] = True
+        moving = np.flatnonzero(parts[group])
+        if len(moving):
+            by = moving[np.lexsort((value[moving], group[moving]))]
+            order[open_at[moving]] = order[open_at[by]]
+            value[moving] = value[by]
     return order
 
 
-def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes, in the order of their first ``depth`` bytes at least."""
+def suffix_array(data: np.ndarray, depth: int, reach: np.ndarray | None = None) -> np.ndarray:
+    """Starts of all suffixes, in the order of their first ``depth`` bytes at least.
+
+    Where ``data`` joins several texts, ``reach`` may hold the bytes from each position to the end of
+    its text, the mark that ends it included; what comes after does not count then.
+    """
     n = len(data)
     if not n:
         return np.zeros(0, np.int64)
     up = rising(data)
-    direct = _sorted_directly(packed(data), np.flatnonzero(up), depth) if up.any() else np.zeros(0, np.int64)
+    chosen = np.flatnonzero(up)
+    direct = _sorted_directly(packed(data), chosen, depth, reach) if len(chosen) else chosen
     cuts = np.searchsorted(data[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[data[-1]].append(np.array([n - 1]))
