@@ -60,11 +60,12 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0] : starts[-1]], starts - starts[0]
 
 
-def slices(starts: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with at most ``size`` bytes together, or one longer text alone."""
+def slices(starts: np.ndarray, size: int = SLICE_BYTES, most: int = 1 << 16) -> Iterator[tuple[int, int]]:
+    """Ranges of at most ``most`` texts with at most ``size`` bytes together, or one longer text alone."""
     first, n = 0, len(starts) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(starts, starts[first] + size, "right")) - 1)
+        last = min(last, first + most)
         yield first, last
         first = last
 
