@@ -5,7 +5,9 @@ each bin keeps its smallest value. An empty bin takes the value of another bin,
 its own sequence of random numbers. Bands of the signature are the keys under which
 similar documents meet. Under each key all documents are compared with one hub alone, the
 member that shares the most keys with others, so a group of any size makes a star and not
-all its pairs. Pairs are then confirmed on the full sets of shingles.
+all its pairs. Pairs are then confirmed on the full sets of shingles. Documents that meet but
+are still apart are compared with other hubs, drawn anew for every key, until a round of
+that finds no link.
 """
 
 from __future__ import annotations
@@ -135,13 +137,19 @@ def _matched(table: pa.Table, answers: pa.Table, bands: int):
     return keys[hit], nodes[hit], owners[at[hit]]
 
 
-def _report_ranked(table: pa.Table, answers: pa.Table, bands: int, buckets: int) -> pa.Table:
-    """Report shared keys again; a document that meets more others comes first."""
+def _report_ranked(table: pa.Table, answers: pa.Table, bands: int, buckets: int, turn: int) -> pa.Table:
+    """Report shared keys again, with the order in which documents become hubs.
+
+    In the first turn a document that meets more others comes first, later the order is random for each key.
+    """
     keys, nodes, meetings = _matched(table, answers, bands)
-    different, back = np.unique(nodes, return_inverse=True)
-    weight = np.bincount(back, weights=meetings, minlength=len(different))
-    rank = 1023 - np.minimum(1023, 48 * np.log2(1 + weight)).astype(np.int64)
-    return exchange.report(_block(table), keys, (rank[back] << _NODE_BITS) | nodes if len(nodes) else nodes, buckets)
+    if turn:
+        rank = (text.mix(keys + text.mix(nodes.astype(np.uint64) + np.uint64(turn << 56))) >> np.uint64(54)).astype(np.int64)
+    else:
+        different, back = np.unique(nodes, return_inverse=True)
+        weight = np.bincount(back, weights=meetings, minlength=len(different))
+        rank = 1023 - np.minimum(1023, 48 * np.log2(1 + weight)).astype(np.int64)[back]
+    return exchange.report(_block(table), keys, (rank << _NODE_BITS) | nodes, buckets)
 
 
 def _star(table: pa.Table, answers: pa.Table, bands: int) -> pa.Table:
@@ -194,6 +202,32 @@ def _confirm(table: pa.Table, hubs: pa.Table, width: int, similarity: int) -> pa
     return pa.table({"doc_id": pa.array(pairs[:, 0]), "other": pa.array(pairs[:, 1])})
 
 
+def _stars(members: DataFrame, meetings: DataFrame, bands: int, buckets: int, turn: int) -> DataFrame:
+    """Pairs of each document with the hubs of its keys."""
+    ranked = exchange.with_answers(
+        members, meetings, lambda table, known: _report_ranked(table, known, bands, buckets, turn), exchange.REPORT
+    )
+    return exchange.with_answers(
+        members, exchange.shared_keys(ranked), lambda table, known: _star(table, known, bands), "node long, hub long"
+    )
+
+
+def _confirmed(texts: DataFrame, pairs: DataFrame, width: int, similarity: int, buckets: int) -> DataFrame:
+    """The pairs of ``doc_id`` and ``hub`` that are similar enough on their full sets."""
+    blocks = exchange.in_blocks(texts, "doc_id", buckets)
+    wanted = exchange.in_blocks(pairs, "doc_id", buckets).groupBy("hub", F.col("block").alias("target"))
+    wanted = exchange.in_blocks(wanted.agg(F.collect_list("doc_id").alias("members")), "hub", buckets)
+    hubs = exchange.with_answers(
+        blocks,
+        wanted,
+        lambda table, asked: _send_hubs(table, asked, width),
+        "block int, hub long, members array<long>, shingles binary",
+    )
+    return exchange.with_answers(
+        blocks, hubs, lambda table, sets: _confirm(table, sets, width, similarity), "doc_id long, other long"
+    )
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 5, similarity: int = SIMILARITY, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -216,39 +250,33 @@ def near_duplicates(
     classes = signed.where("n_shingles > 0").groupBy("set_name", "n_shingles").agg(F.min("doc_id").alias("class_id"))
     classed = kept(signed.drop("bands").join(classes, ["set_name", "n_shingles"], "left").drop("set_name"), "classes")
 
-    first = classed.where("doc_id = class_id").select("node")
+    first = classed.where("doc_id = class_id").select("node", "doc_id")
     members = exchange.in_blocks(signed.join(first, "node", "left_semi").select("node", "bands"), "node", buckets)
     reports = members.groupBy("block").applyInArrow(lambda table: _report_members(table, bands, buckets), exchange.REPORT)
-    ranked = exchange.with_answers(
-        members,
-        exchange.shared_keys(reports, count=True),
-        lambda table, known: _report_ranked(table, known, bands, buckets),
-        exchange.REPORT,
-    )
-    stars = exchange.with_answers(
-        members, exchange.shared_keys(ranked), lambda table, known: _star(table, known, bands), "node long, hub long"
-    )
-    names = classed.select("node", "doc_id")
-    pairs = (
-        kept(stars, "stars")
-        .join(names, "node")
-        .select("doc_id", F.col("hub").alias("node"))
-        .join(names.withColumnRenamed("doc_id", "hub"), "node")
-    )
-
-    blocks = exchange.in_blocks(texts, "doc_id", buckets)
-    wanted = exchange.in_blocks(pairs, "doc_id", buckets).groupBy("hub", F.col("block").alias("target"))
-    wanted = exchange.in_blocks(wanted.agg(F.collect_list("doc_id").alias("members")), "hub", buckets)
-    hubs = exchange.with_answers(
-        blocks,
-        wanted,
-        lambda table, asked: _send_hubs(table, asked, width),
-        "block int, hub long, members array<long>, shingles binary",
-    )
-    links = exchange.with_answers(
-        blocks, hubs, lambda table, sets: _confirm(table, sets, width, similarity), "doc_id long, other long"
-    )
-    reached = components(links).select(F.col("node").alias("class_id"), "component")
+    meetings = kept(exchange.shared_keys(reports, count=True), "meetings")
+    links, reached, turn = None, None, 0
+    while True:
+        pairs = (
+            _stars(members, meetings, bands, buckets, turn)
+            .join(first, "node")
+            .select("doc_id", F.col("hub").alias("node"))
+            .join(first.withColumnRenamed("doc_id", "hub"), "node")
+            .select("doc_id", "hub")
+        )
+        if reached is not None:
+            for end in ("doc_id", "hub"):
+                own = reached.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in"))
+                pairs = pairs.join(own, end, "left").withColumn(f"{end}_in", F.coalesce(f"{end}_in", end))
+            pairs = pairs.where("doc_id_in != hub_in").select("doc_id", "hub")
+        pairs = kept(pairs, "pairs")
+        open_ids = pairs.select("doc_id").union(pairs.select("hub")).distinct()
+        some = texts if turn == 0 else texts.join(open_ids, "doc_id", "left_semi")
+        found = kept(_confirmed(some, pairs, width, similarity, buckets), "links")
+        if turn and not found.limit(1).count():
+            break
+        links = found if links is None else links.unionByName(found)
+        reached, turn = components(links), turn + 1
+    reached = reached.select(F.col("node").alias("class_id"), "component")
     component = F.coalesce("component", "class_id", "doc_id")
     return classed.join(reached, "class_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
