@@ -1,8 +1,7 @@
 """Approximate variants for data too large to sort or count exactly.
 
 Quantiles come from ``percentile_approx`` (a mergeable sketch, one pass) and
-distinct counts from HyperLogLog++ (``approx_count_distinct``). RFM scores use
-quantile boundaries taken from a bounded seeded sample of customers on the full
+distinct counts from HLL sketches. RFM scores use quantile boundaries on the full
 ordering key (value, then customer id), so ties are split as the exact ntile
 splits them, and scoring is then a map-only comparison.
 """
@@ -12,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.hashing import seeded_hash, unit_interval
 from basketry.operators.marts import year_month
 
 
@@ -52,43 +50,47 @@ def approx_time_cutoff(events: DataFrame, q: float = 0.8, accuracy: int = 100_00
     )
 
 
-def _boundaries(sample: DataFrame, key: list[Column], buckets: int) -> list[tuple]:
-    """Boundary keys at the i/buckets positions of a bounded sample (sorted on the driver)."""
-    rows = [tuple(r) for r in sample.select(*[k.alias(f"k{i}") for i, k in enumerate(key)]).collect()]
-    rows.sort()
-    n = len(rows)
-    if not n:
-        return []
-    b, r = divmod(n, buckets)
-    # Group i + 1 starts after i groups, the first r of which hold b + 1 rows, as ntile does.
-    return [rows[min(n - 1, i * b + min(i, r))] for i in range(1, buckets)]
-
-
-def _score(key: list[Column], bounds: list[tuple], types: list) -> Column:
-    """1 + number of boundaries at or below the row's key (lexicographic)."""
-    score = F.lit(1)
-    row = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(key)])
-    for b in bounds:
-        lit = F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, types))])
-        score = score + F.when(row >= lit, 1).otherwise(0)
-    return score.cast("int")
-
-
-def approx_rfm_scores(metrics: DataFrame, buckets: int = 5, sample_size: int = 200_000, seed: int = 7) -> DataFrame:
-    """RFM scores from sampled quantile boundaries; no global sort of customers."""
-    total = metrics.count()
-    frac = min(1.0, sample_size / max(total, 1))
-    sample = metrics.where(unit_interval(seeded_hash(seed, "customer_id")) < F.lit(frac)) if frac < 1.0 else metrics
-    cid = F.col("customer_id")
-    keys = {
-        "recency_score": [-F.col("recency"), cid],
-        "frequency_score": [F.col("frequency"), cid],
-        "monetary_score": [F.col("monetary"), cid],
-    }
+def _boundaries(metrics: DataFrame, keys: dict[str, Column], buckets: int, accuracy: int) -> dict[str, list[tuple]]:
+    """First (value, customer) of each score group but the lowest, from sketches over all customers.
+
+    A first pass finds the value at each boundary. Many customers can share it, so a second pass
+    counts them and those before them, and a third finds the customer id at the boundary among them.
+    """
+    shares = [i / buckets for i in range(1, buckets)]
+    found = metrics.agg(
+        F.count(F.lit(1)).alias("_n"), *(F.percentile_approx(key, shares, accuracy).alias(name) for name, key in keys.items())
+    ).first()
+    if not found["_n"]:
+        return {name: [] for name in keys}
+    size, rest = divmod(found["_n"], buckets)
+    spots = [(name, i, found[name][i]) for name in keys for i in range(buckets - 1)]
+    type_of = {name: metrics.select(key).schema[0].dataType for name, key in keys.items()}
+    value = {(name, i): F.lit(v).cast(type_of[name]) for name, i, v in spots}
+    counts = metrics.agg(
+        *(F.count_if(keys[n] < value[n, i]).alias(f"{n}_{i}_less") for n, i, _ in spots),
+        *(F.count_if(keys[n] == value[n, i]).alias(f"{n}_{i}_same") for n, i, _ in spots),
+    ).first()
+    inside = []
+    for name, i, _ in spots:
+        # the first groups hold one customer more if the division leaves a rest
+        place = (i + 1) * size + min(i + 1, rest) - counts[f"{name}_{i}_less"]
+        share = min(1.0, max(0.0, (place + 1) / max(1, counts[f"{name}_{i}_same"])))
+        tied = F.when(keys[name] == value[name, i], F.col("customer_id"))
+        inside.append(F.percentile_approx(tied, share, accuracy).alias(f"{name}_{i}"))
+    ids = metrics.agg(*inside).first()
+    return {name: [(value[name, i], ids[f"{name}_{i}"]) for i in range(buckets - 1)] for name in keys}
+
+
+def approx_rfm_scores(metrics: DataFrame, buckets: int = 5, accuracy: int = 100_000) -> DataFrame:
+    """RFM scores from quantile sketches over all customers; no global sort."""
+    keys = {"recency_score": -F.col("recency"), "frequency_score": F.col("frequency"), "monetary_score": F.col("monetary")}
     out = metrics
-    for name, key in keys.items():
-        types = [f.dataType for f in metrics.select(*key).schema.fields]
-        out = out.withColumn(name, _score(key, _boundaries(sample, key, buckets), types))
+    for name, bounds in _boundaries(metrics, keys, buckets, accuracy).items():
+        score = F.lit(1)
+        for value, customer in bounds:
+            after = (keys[name] == value) & (F.col("customer_id") >= F.lit(customer)) if customer is not None else F.lit(False)
+            score = score + F.when((keys[name] > value) | after, 1).otherwise(0)
+        out = out.withColumn(name, score.cast("int"))
     return out.select(
         "customer_id",
         "recency_score",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basketry.functions.hashing import seeded_hash, unit_interval, with_copy_index
 from basketry.functions.joins import broadcast_if_small
 from basketry.operators.interactions import EVENT_COLUMNS, PURCHASES_CTE, filter_min_interactions
+from basketry.sources.sinks import written_once
 
 TIME_SPLIT_SQL = f"""
 WITH {PURCHASES_CTE},
@@ -99,6 +100,7 @@ def time_cutoff(events: DataFrame, q: Fraction = Fraction(4, 5), max_broadcast_d
 
 def time_split(events: DataFrame, q: Fraction = Fraction(4, 5)) -> DataFrame:
     """Train before the cutoff, test at or after it; test rows of unseen users or items go."""
+    events = written_once(events.select(*EVENT_COLUMNS), "events")
     cutoff = time_cutoff(events, q).scalar()
     sided = events.select(
         *EVENT_COLUMNS,

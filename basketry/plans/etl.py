@@ -48,7 +48,9 @@ def export_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return X.file_audit(X.classify_lines(tables.csv_drops(spark, folder)))
+    lines = tables.csv_drops(spark, folder)
+    headers = X.header_lines(lines)
+    return X.file_audit(X.classify_lines(lines).unionByName(headers, allowMissingColumns=True))
 
 
 def etl_daily_full_load(
@@ -101,15 +103,17 @@ def incremental_load(
 
     ``lines`` are export-file lines; files are processed in drop_date order,
     ``days_per_run`` drop dates at a time (all pending by default). ``history``
-    seeds the target when it does not exist yet. ``max_runs`` stops early, as a
+    seeds the target first; a load that stopped while seeding starts over. ``max_runs`` stops early, as a
     stopped job would; calling again resumes from the file log.
     """
     log = f"{target}/_file_log"
     data = f"{target}/data"
     quarantine = f"{target}/_quarantine"
-    if not sinks.path_exists(spark, data):
+    seeded = f"{target}/_seeded"
+    if not sinks.path_exists(spark, seeded):
         seed = history if history is not None else spark.createDataFrame([], SALES)
         sinks.write_clean_parquet(seed.select(*SALES_COLUMNS), data)
+        sinks.mark_done(spark, seeded)
     files = lines.select("file_name", "drop_date").distinct()
     if sinks.path_exists(spark, log):
         files = files.join(spark.read.parquet(log).select("file_name"), "file_name", "left_anti")

@@ -19,6 +19,7 @@ from basketry.operators import reports as K
 from basketry.operators import rfm as rfm_ops
 from basketry.plans.sales import staged_sales
 from basketry.session import scratch_dir
+from basketry.sources import sinks
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,12 +133,15 @@ def build_marts_from(stg: DataFrame, warehouse: str) -> DataFrame:
     are reported, not raised.
     """
     spark = stg.sparkSession
+    stg = sinks.written_once(stg, "stg-sales")
     stg.createOrReplaceTempView("stg_sales")
     for name, frame in mart_frames(stg).items():
         frame.write.mode("overwrite").option("path", f"{warehouse.rstrip('/')}/{name}").saveAsTable(name)
     rows = []
+    # a temporary view of a mart's name would hide the table
+    database = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}"
     for name in ["stg_sales"] + MART_NAMES:
-        rel = spark.table(name)
+        rel = stg if name == "stg_sales" else spark.table(f"{database}.{name}")
         tests = RELATION_TESTS.get(name)
         if tests:
             failed = Q.failing_rows(rel, tests).select(F.col("failed_rows"))

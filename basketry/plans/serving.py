@@ -183,7 +183,8 @@ def leave_one_out_metrics(spark: SparkSession, folder: str, k: int = 10) -> Data
 
 
 def serve_recommendations(model: FactorModel, n: int, csv_path: str, table: str, location: str) -> DataFrame:
-    """Rank ``n`` items per known user, export CSV, write the table only if it is empty."""
+    """Rank ``n`` items per known user, export CSV and fill the table; both only if the table is empty."""
+    sinks.require_empty(model.users.sparkSession, table)
     recs = R.recommend(model.users, model.items, n)
     out = recs.select(
         F.col("customer_id").cast("string").alias("customer_id"),

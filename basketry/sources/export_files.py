@@ -87,19 +87,27 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), iso).when(text.rlike(US_DATE), us)
 
 
+def _header_style() -> Column:
+    return (
+        F.when(F.col("line") == CURRENT_HEADER, F.lit("current"))
+        .when(F.col("line") == LEGACY_HEADER, F.lit("legacy"))
+        .otherwise(F.lit("unknown"))
+        .alias("header_style")
+    )
+
+
+def header_lines(lines: DataFrame) -> DataFrame:
+    """Header lines with status 'header', so that an audit also has files without data lines."""
+    heads = lines.where(F.col("line_no") == 0)
+    return heads.select("file_name", "line_no", "drop_date", "line", _header_style(), F.lit("header").alias("status"))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: its header style and the field position of each column (1-based)."""
     names = F.split(F.col("line"), ",")
     mapping = F.create_map(*[x for k, v in HEADER_NAMES.items() for x in (F.lit(k), F.lit(v))])
     canonical = F.transform(names, lambda n: F.coalesce(F.element_at(mapping, n), F.lit("?")))
-    heads = lines.where(F.col("line_no") == 0).select(
-        "file_name",
-        F.when(F.col("line") == CURRENT_HEADER, F.lit("current"))
-        .when(F.col("line") == LEGACY_HEADER, F.lit("legacy"))
-        .otherwise(F.lit("unknown"))
-        .alias("header_style"),
-        canonical.alias("_cols"),
-    )
+    heads = lines.where(F.col("line_no") == 0).select("file_name", _header_style(), canonical.alias("_cols"))
     return heads.select(
         "file_name",
         "header_style",
@@ -107,11 +115,6 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-# A comma outside quotes: an even number of quotes follows it on the line.
-_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-_UNIT = "\u0001"
-
-
 def spread_lines(lines: DataFrame) -> DataFrame:
     """Lines spread over at least the cluster's default parallelism.
 
@@ -139,7 +142,8 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = 200_000, known_s
     heads = F.broadcast(heads) if known_small else broadcast_if_small(heads, max_broadcast_files)
     data = lines.where(F.col("line_no") >= 1).join(heads, "file_name", "left")
     well_formed = F.col("line").rlike(LINE_PATTERN)
-    split = F.split(F.regexp_replace(F.col("line"), _SEPARATOR, _UNIT), _UNIT, -1)
+    # the leading comma lets every field, an empty first one too, follow a comma
+    split = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(f",({_FIELD})"), F.lit(1))
     data = data.select(
         "file_name", "line_no", "drop_date", "line", "header_style",
         *[f"_pos_{c}" for c in RAW_COLUMNS],
@@ -148,7 +152,7 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = 200_000, known_s
     data = data.select(
         "file_name", "line_no", "drop_date", "line", "header_style",
         F.col("_fields").isNotNull().alias("_ok"),
-        *[F.element_at(F.col("_fields"), F.col(f"_pos_{c}")).alias(f"_t_{c}") for c in RAW_COLUMNS],
+        *[F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}")).alias(f"_t_{c}") for c in RAW_COLUMNS],
     )
     data = data.select(
         "*",
@@ -230,10 +234,10 @@ def file_audit(classified: DataFrame) -> DataFrame:
     return classified.groupBy("file_name").agg(
         F.first("drop_date", ignorenulls=True).alias("drop_date"),
         F.first("header_style", ignorenulls=True).alias("header_style"),
-        F.count(F.lit(1)).cast("bigint").alias("data_lines"),
+        F.count_if(F.col("status") != "header").cast("bigint").alias("data_lines"),
         F.count_if(F.col("status") == "empty").cast("bigint").alias("empty_lines"),
         F.count_if(parsed).cast("bigint").alias("parsed"),
-        F.count_if(~F.col("status").isin("parsed", "empty")).cast("bigint").alias("rejected"),
+        F.count_if(~F.col("status").isin("parsed", "empty", "header")).cast("bigint").alias("rejected"),
         F.count_if(late).cast("bigint").alias("late_lines"),
         F.min(F.when(parsed, F.col("invoice_date"))).alias("min_invoice_date"),
         F.max(F.when(parsed, F.col("invoice_date"))).alias("max_invoice_date"),

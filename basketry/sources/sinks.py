@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.marts import year_month
+from basketry.session import scratch_dir
 
 MONTH_COLUMN = "invoice_month"
 
@@ -23,6 +24,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(conf).exists(hpath))
 
 
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Record that a step that can't be undone halfway has finished."""
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the session's checkpoint folder and read it back, for several consumers."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def snapshot_parquet(df: DataFrame, path: str) -> None:
     """Write rows unchanged as Parquet, replacing the previous snapshot."""
     df.write.mode("overwrite").parquet(path)
@@ -72,15 +85,20 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
+def require_empty(spark: SparkSession, table: str) -> None:
+    """Fail if ``table`` exists and holds rows."""
+    if spark.catalog.tableExists(table) and not spark.table(table).isEmpty():
+        raise RuntimeError(f"table {table} already holds rows; nothing was written")
+
+
 def write_if_empty(df: DataFrame, table: str, location: str) -> DataFrame:
     """Append ``df`` to ``table`` only if the table holds no rows; otherwise fail, writing nothing.
 
     An existing empty table is accepted (unlike ``errorifexists``).
     """
     spark = df.sparkSession
+    require_empty(spark, table)
     if spark.catalog.tableExists(table):
-        if not spark.table(table).isEmpty():
-            raise RuntimeError(f"table {table} already holds rows; nothing was written")
         df.write.mode("append").saveAsTable(table)
     else:
         df.write.mode("append").option("path", location).saveAsTable(table)

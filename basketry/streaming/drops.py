@@ -1,8 +1,8 @@
 """Structured Streaming loads of the daily export files.
 
 Export files land in a folder as Parquet files of text lines (one file per
-delivered export file, with its header line). ``readStream`` picks them up one
-file per micro-batch in arrival order, and ``foreachBatch`` does the work:
+delivered export file, with its header line). ``readStream`` picks them up in
+arrival order, a bounded number of files per micro-batch, and ``foreachBatch`` does the work:
 
 1. parse and quarantine the batch's lines, clean them, keep each row once;
 2. anti-join against the rows already loaded (all nine columns, nulls equal),
@@ -51,7 +51,7 @@ PAIRS_SCHEMA = T.StructType(
 )
 
 
-def read_drop_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def read_drop_stream(spark: SparkSession, landing: str, files_per_trigger: int = 64) -> DataFrame:
     """Stream of export-file lines from Parquet files arriving in ``landing``."""
     return (
         spark.readStream.schema(CSV_DROPS)
@@ -80,9 +80,12 @@ class DropStore:
             .parquet(path)
         )
 
-    def seed(self, history: DataFrame | None) -> None:
-        """Start from ``history`` (clean lines) as batch -1, unless already started."""
-        if sinks.path_exists(self.spark, self.rows):
+    def seed(self, history: DataFrame | None, totals: DataFrame | None = None) -> None:
+        """Start from ``history`` (clean lines) and its customer ``totals`` as batch -1.
+
+        Nothing happens if that was finished before; a start that stopped halfway is made again.
+        """
+        if sinks.path_exists(self.spark, f"{self.root}/_seeded"):
             return
         if history is None:
             history = self.spark.createDataFrame([], SALES)
@@ -90,6 +93,9 @@ class DropStore:
         self._write(rows, self.rows, [BATCH, sinks.MONTH_COLUMN])
         pairs = history.where(F.col("invoice").isNotNull()).select("customer_id", "invoice").distinct()
         self._write(pairs.withColumn(BATCH, F.lit(-1).cast("long")), self.pairs, [BATCH])
+        if totals is not None:
+            self.write_delta("customers", totals, -1)
+        sinks.mark_done(self.spark, f"{self.root}/_seeded")
 
     def committed(self) -> set[int]:
         """Committed batch ids: read from the commit log once per run, then kept current here."""
@@ -202,15 +208,12 @@ def stream_monthly_revenue(stream: DataFrame, root: str) -> DataFrame:
 def stream_lifetime_value(stream: DataFrame, root: str, history: DataFrame) -> DataFrame:
     """Per customer lifetime value, distinct orders and last purchase, history plus stream."""
     store = DropStore(stream.sparkSession, root)
-    first_run = not sinks.path_exists(store.spark, store.rows)
-    store.seed(history)
-    if first_run:
-        seed = history.groupBy("customer_id").agg(
-            F.sum("total_price").cast("decimal(38,4)").alias("lifetime_value"),
-            F.count_distinct("invoice").cast("bigint").alias("orders"),
-            F.max("invoice_date").alias("last_purchase"),
-        )
-        store.write_delta("customers", seed, -1)
+    totals = history.groupBy("customer_id").agg(
+        F.sum("total_price").cast("decimal(38,4)").alias("lifetime_value"),
+        F.count_distinct("invoice").cast("bigint").alias("orders"),
+        F.max("invoice_date").alias("last_purchase"),
+    )
+    store.seed(history, totals)
 
     def handle(fresh: DataFrame, batch_id: int, done: set[int]) -> None:
         spend = fresh.groupBy("customer_id").agg(
