@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.hashing import seeded_hash, unit_interval
+from basketry.functions.joins import broadcast_if_small
 from basketry.llm.components import kept
 from basketry.sources.tables import read_parquet, table_path
 
@@ -19,6 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 _BINS = 4096
+_MOST_SENT = 100_000  # groups; beyond that they are shuffled
 
 
 def word_count(column: str) -> Column:
@@ -73,7 +75,7 @@ def pareto_sample(rows: DataFrame, group: str, size: str, inclusion: str, amount
         F.min(F.when(F.col("_cut"), F.col("_bin"))).alias("_edge"),
         F.min(F.when(F.col("_cut"), F.col("_before"))).alias("_before"),
     )
-    rows = rows.join(edges, group)
+    rows = rows.join(broadcast_if_small(kept(edges, "edges"), _MOST_SENT), group)
     edge = rows.where(F.col("_bin") == F.col("_edge"))
     running = F.sum(size).over(Window.partitionBy(group).orderBy("_place", key).rowsBetween(Window.unboundedPreceding, 0))
     edge = edge.withColumn("chosen", (F.col("_before") + running - F.col(size) / 2 <= F.col(amount)) & (p > 0))
@@ -97,7 +99,7 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPI
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.select(key, "source_size", "target", F.floor(ratio).alias("_whole_copies"), (ratio % 1).alias("_part"))
     targets = targets.withColumn("_amount", F.col("target") - F.col("_whole_copies") * F.col("source_size"))
-    rows = sized.drop("source").join(kept(targets, "targets"), "_source")
+    rows = sized.drop("source").join(broadcast_if_small(kept(targets, "targets"), _MOST_SENT), "_source")
     chosen = pareto_sample(rows, "_source", "size", "_part", "_amount", "doc_id", seed)
     copies = (F.col("_whole_copies") + F.col("chosen").cast("long")).alias("copies")
     return chosen.select("doc_id", "size", "source_size", "target", copies, (F.col("size") * copies).alias("taken"))
