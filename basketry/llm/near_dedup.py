@@ -248,6 +248,7 @@ def near_duplicates(
     )
     signed = kept(signed.withColumn("node", F.monotonically_increasing_id()), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_name", "n_shingles").agg(F.min("doc_id").alias("class_id"))
+    classes = kept(classes, "names")  # read back, so that the join below can split a class with very many copies
     classed = kept(signed.drop("bands").join(classes, ["set_name", "n_shingles"], "left").drop("set_name"), "classes")
 
     first = classed.where("doc_id = class_id").select("node", "doc_id")
