@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import CLEAN_LINES_CTE
 
+from basketry.operators.cleaning import CLEAN_SALES_SQL
+
 CUSTOMER_LIFETIME_VALUE_SQL = f"""
 WITH {CLEAN_LINES_CTE}
 SELECT customer_id, CAST(sum(total_price) AS DECIMAL(38, 4)) AS lifetime_value
@@ -104,3 +106,30 @@ def monthly_trend(stg: DataFrame) -> DataFrame:
         .agg(F.sum("total_price").cast("decimal(38,4)").alias("monthly_sales"))
         .orderBy("year_month")
     )
+
+
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first purchase: who came back in which month, and their spend."""
+    monthly = clean.groupBy("customer_id", F.trunc("invoice_date", "month").alias("_month")).agg(F.sum("total_price").alias("_spend"))
+    first = monthly.groupBy("customer_id").agg(F.min("_month").alias("_first"))
+    months = F.months_between("_month", "_first").cast("int").alias("months_since")
+    rows = (
+        monthly.join(first, "customer_id")
+        .groupBy(F.date_format("_first", "yyyy-MM").alias("cohort"), months)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("customers"), F.sum("_spend").cast("decimal(38,4)").alias("revenue"))
+    )
+    whole = rows.where("months_since = 0").select("cohort", F.col("customers").alias("_all"))
+    share = (F.col("customers") / F.col("_all")).alias("retention")
+    return rows.join(whole, "cohort").select("cohort", "months_since", "customers", share, "revenue")
+
+
+COHORT_RETENTION_SQL = f"""
+WITH clean AS ({CLEAN_SALES_SQL}),
+monthly AS (SELECT customer_id, date_trunc('month', invoice_date) AS m, sum(total_price) AS spend FROM clean GROUP BY ALL),
+first AS (SELECT customer_id, min(m) AS f FROM monthly GROUP BY 1)
+SELECT strftime(f, '%Y-%m') AS cohort, CAST(date_diff('month', f, m) AS INTEGER) AS months_since,
+       CAST(count(*) AS BIGINT) AS customers,
+       count(*) / CAST((SELECT count(*) FROM first x WHERE x.f = first.f) AS DOUBLE) AS retention,
+       CAST(sum(spend) AS DECIMAL(38,4)) AS revenue
+FROM monthly JOIN first USING (customer_id) GROUP BY f, m
+"""

@@ -17,7 +17,7 @@ from basketry.operators import marts as M
 from basketry.operators import quality as Q
 from basketry.operators import reports as K
 from basketry.operators import rfm as rfm_ops
-from basketry.plans.sales import staged_sales
+from basketry.plans.sales import sales_history, staged_sales
 from basketry.session import scratch_dir
 from basketry.sources import sinks
 
@@ -156,6 +156,10 @@ def build_marts(spark: SparkSession, folder: str, warehouse: str | None = None)
     return build_marts_from(staged_sales(spark, folder), warehouse or scratch_dir(spark, "marts"))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return M.cohort_retention(sales_history(spark, folder))
+
+
 def mart_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     stg = staged_sales(spark, folder)
     relations = {

@@ -214,3 +214,29 @@ def save_load_model(spark: SparkSession, folder: str, out: str | None = None) ->
     path = FactorModel.from_tables(saved_model(spark, folder)).save(f"{base}/model")
     return FactorModel.load(spark, path).summary()
 
+
+
+def recommend_for(model_users: DataFrame, items: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` items for the listed customers; one row with rank 0 for each that the model does not know.
+
+    ``customers`` has a ``customer_id`` column and may hold one customer or many, repeats included.
+    """
+    asked = customers.select("customer_id").where("customer_id IS NOT NULL").distinct()
+    best = R.recommend_hybrid(model_users, items, n, asked).select(
+        "customer_id", F.lit(True).alias("known"), "rank", "stock_code", "score"
+    )
+    unknown = asked.join(model_users.select("customer_id"), "customer_id", "left_anti").select(
+        "customer_id",
+        F.lit(False).alias("known"),
+        F.lit(0).alias("rank"),
+        F.lit(None).cast("string").alias("stock_code"),
+        F.lit(None).cast("double").alias("score"),
+    )
+    return best.unionByName(unknown)
+
+
+def recommend_for_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer a campaign's list of customers from the saved model."""
+    requests = spark.read.parquet(tables.table_path(folder, "recommendation_requests"))
+    model = saved_model(spark, folder)
+    return recommend_for(model.users, model.items, requests)
