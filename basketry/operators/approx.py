@@ -56,13 +56,14 @@ def _boundaries(metrics: DataFrame, keys: dict[str, Column], buckets: int, accur
     A first pass finds the value at each boundary. Many customers can share it, so a second pass
     counts them and those before them, and a third finds the customer id at the boundary among them.
     """
-    shares = [i / buckets for i in range(1, buckets)]
-    found = metrics.agg(
-        F.count(F.lit(1)).alias("_n"), *(F.percentile_approx(key, shares, accuracy).alias(name) for name, key in keys.items())
-    ).first()
-    if not found["_n"]:
+    total = metrics.count()
+    if not total:
         return {name: [] for name in keys}
-    size, rest = divmod(found["_n"], buckets)
+    size, rest = divmod(total, buckets)
+    # the first groups hold one customer more if the division leaves a rest
+    starts = [i * size + min(i, rest) for i in range(1, buckets)]
+    shares = [min(1.0, (start + 0.5) / total) for start in starts]
+    found = metrics.agg(*(F.percentile_approx(key, shares, accuracy).alias(name) for name, key in keys.items())).first()
     spots = [(name, i, found[name][i]) for name in keys for i in range(buckets - 1)]
     type_of = {name: metrics.select(key).schema[0].dataType for name, key in keys.items()}
     value = {(name, i): F.lit(v).cast(type_of[name]) for name, i, v in spots}
@@ -72,9 +73,8 @@ def _boundaries(metrics: DataFrame, keys: dict[str, Column], buckets: int, accur
     ).first()
     inside = []
     for name, i, _ in spots:
-        # the first groups hold one customer more if the division leaves a rest
-        place = (i + 1) * size + min(i + 1, rest) - counts[f"{name}_{i}_less"]
-        share = min(1.0, max(0.0, (place + 1) / max(1, counts[f"{name}_{i}_same"])))
+        place = starts[i] - counts[f"{name}_{i}_less"]
+        share = min(1.0, max(0.0, (place + 0.5) / max(1, counts[f"{name}_{i}_same"])))
         tied = F.when(keys[name] == value[name, i], F.col("customer_id"))
         inside.append(F.percentile_approx(tied, share, accuracy).alias(f"{name}_{i}"))
     ids = metrics.agg(*inside).first()
