@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.ranking import dense_index
 
-PARTS = ["user_factors", "item_factors", "user_index", "item_index", "user_features", "item_features", "terms"]
+PARTS = ["user_factors", "item_factors", "user_index", "item_index", "user_features", "item_features", "item_embeddings", "terms"]
 
 
 class FactorModel:
@@ -70,6 +70,27 @@ class FactorModel:
         parts = {name: spark.read.parquet(f"{path}/{name}") for name in meta["parts"]}
         return cls(users, items, parts, meta["params"])
 
+    def vectors_of(self, features: DataFrame, items: DataFrame) -> DataFrame:
+        """Vectors and biases of ``items`` that the model never saw, from the embeddings of their features.
+
+        ``features`` has ``stock_code``, ``feature`` and ``weight``. An item without a known feature gets zeros.
+        """
+        known = features.join(self.parts["item_embeddings"], "feature")
+        own = known.groupBy("stock_code").agg(
+            F.sort_array(F.collect_list(F.struct("feature", "weight", "factors", "bias"))).alias("parts")
+        )
+        zeros = F.array_repeat(F.lit(0.0), int(self.params["factors"]))
+        parts = F.coalesce("parts", F.array().cast(own.schema["parts"].dataType))
+
+        def add(total, part):
+            return F.zip_with(total, part["factors"], lambda x, y: x + part["weight"] * y)
+
+        return items.select("stock_code").join(own, "stock_code", "left").select(
+            "stock_code",
+            F.aggregate(parts, zeros, add).alias("factors"),
+            F.aggregate(parts, F.lit(0.0), lambda total, part: total + part["weight"] * part["bias"]).alias("bias"),
+        )
+
     def summary(self) -> DataFrame:
         """(part, rows) for each saved part."""
         spark = self.users.sparkSession

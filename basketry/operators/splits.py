@@ -203,10 +203,9 @@ def hash_rank(df: DataFrame, h: Column, buckets: int | None = None, max_broadcas
 def per_user_split(events: DataFrame, train_ratio: Fraction = Fraction(9, 10), seed: int = 42,
                    min_lines: int = 5) -> DataFrame:
     """Per customer with at least ``min_lines`` lines: a seeded shuffle, first floor(ratio n) train."""
-    eligible = filter_min_interactions(events, min_lines)
-    copies = with_copy_index(eligible, EVENT_COLUMNS)
+    copies = with_copy_index(events, EVENT_COLUMNS)
     order = seeded_hash(seed, *EVENT_COLUMNS, "_copy")
-    ranked = rank_within_groups(copies, ["customer_id"], order)
+    ranked = rank_within_groups(copies, ["customer_id"], order).where(F.col("_size") >= min_lines)
     a, b = train_ratio.numerator, train_ratio.denominator
     n_train = F.floor(F.col("_size") * F.lit(a) / F.lit(b))
     side = F.when((F.col("_rank") <= n_train) | (F.col("_size") == 1), F.lit("train")).otherwise(F.lit("test"))
@@ -223,34 +222,23 @@ def kfold_split(events: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
 def leave_last_out(events: DataFrame, min_interactions: int = 2) -> DataFrame:
     """Each eligible customer's latest line goes to 'test' (ties: code, then quantity ascending).
 
-    Identical lines are counted first; the chosen line is one copy of its group,
-    so no window ever holds all of one customer's lines.
+    Identical lines are counted first. The held-out line is then taken off the count of its
+    group, so lines are never brought together by customer.
     """
-    groups = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
-    per_customer = groups.groupBy("customer_id").agg(
-        F.sum("_k").alias("_lines"), F.max("invoice_date").alias("_last")
-    )
-    last_rows = groups.join(per_customer, "customer_id").where(F.col("_lines") >= min_interactions)
-    chosen = (
-        last_rows.where(F.col("invoice_date") == F.col("_last"))
-        .groupBy("customer_id")
-        .agg(F.min(F.struct("stock_code", "quantity")).alias("_pick"))
-        .select("customer_id", F.col("_pick.stock_code").alias("_ps"), F.col("_pick.quantity").alias("_pq"))
-    )
-    marked = last_rows.join(chosen, "customer_id").withColumn(
-        "_is_test",
-        (F.col("invoice_date") == F.col("_last"))
-        & (F.col("stock_code") == F.col("_ps"))
-        & (F.col("quantity") == F.col("_pq")),
+    if min_interactions > 2:
+        events = filter_min_interactions(events, min_interactions)
+    groups = written_once(events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_k")), "purchases")
+    days = groups.groupBy("customer_id", "invoice_date").agg(
+        F.sum("_k").alias("_k"), F.min(F.struct("stock_code", "quantity")).alias("_pick")
     )
-    test_rows = marked.where("_is_test").select(*EVENT_COLUMNS, F.lit("test").alias("side"))
-    train_counts = marked.select(
-        *EVENT_COLUMNS, (F.col("_k") - F.when(F.col("_is_test"), 1).otherwise(0)).alias("_k")
-    ).where(F.col("_k") > 0)
-    train_rows = train_counts.select(
-        *EVENT_COLUMNS, F.explode(F.array_repeat(F.lit("train"), F.col("_k").cast("int"))).alias("side")
+    last = days.groupBy("customer_id").agg(
+        F.sum("_k").alias("_lines"), F.max_by(F.struct("_pick.*", "invoice_date"), "invoice_date").alias("_last")
     )
-    return test_rows.unionByName(train_rows)
+    last = last.select("customer_id", "_last.*", "_lines")
+    test = last.where(F.col("_lines") >= min_interactions).select(*EVENT_COLUMNS, F.lit("test").alias("side"))
+    left = groups.unionByName(last.select(*EVENT_COLUMNS, F.lit(-1).cast("long").alias("_k")))
+    left = left.groupBy(*EVENT_COLUMNS).agg(F.sum("_k").cast("int").alias("_k")).where("_k > 0")
+    return test.unionByName(left.select(*EVENT_COLUMNS, F.explode(F.array_repeat(F.lit("train"), F.col("_k"))).alias("side")))
 
 
 def _sample_by_hash(df: DataFrame, h: Column, n: int, margin: float = 1.5) -> DataFrame:

@@ -69,13 +69,26 @@ def etl_daily_full_load(
     with X.classified_once(tables.csv_drops(spark, folder)) as classified:
         sinks.snapshot_parquet(X.rejected_lines(classified), f"{base}/quarantine")
         sinks.snapshot_parquet(X.parsed_lines(classified).select(*RAW_COLUMNS), f"{base}/raw_snapshot")
-    raw = tables.read_parquet(spark, f"{base}/raw_snapshot")
-    clean = cleaning.clean_sales(raw)
+    return _load_snapshot(spark, base, publish_uri, table)
+
+
+def _load_snapshot(spark: SparkSession, base: str, publish_uri: str | None, table: str) -> DataFrame:
+    """Clean the snapshot of raw rows, publish the clean rows and replace the sales table by them."""
+    clean = cleaning.clean_sales(tables.read_parquet(spark, f"{base}/raw_snapshot"))
     uri = sinks.publish(clean, publish_uri or f"{base}/published/sales")
     loaded = sinks.load_table(spark, uri, table, f"{base}/warehouse/{table}", mode="overwrite")
     return loaded.select(*SALES_COLUMNS)
 
 
+def backfill_from_csv(
+    spark: SparkSession, csv_folder: str, out: str | None = None, publish_uri: str | None = None, table: str = "sales"
+) -> DataFrame:
+    """Fill the warehouse from a folder of headered CSV history files, replacing what an earlier run left."""
+    base = _out(spark, out, "backfill")
+    sinks.snapshot_parquet(X.read_csv_folder(spark, csv_folder), f"{base}/raw_snapshot")
+    return _load_snapshot(spark, base, publish_uri, table)
+
+
 def _clean_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed, rejected = X.read_export_lines(lines)
     return cleaning.clean_sales(parsed.select(*RAW_COLUMNS)), rejected

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators import baskets
 from basketry.operators import cleaning as cleaning_sql
 from basketry.operators import marts as M
 from basketry.operators import quality as Q
@@ -160,6 +161,11 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return M.cohort_retention(sales_history(spark, folder))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Five companions per product, for cross-selling on product pages."""
+    return baskets.bought_together(sales_history(spark, folder))
+
+
 def mart_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     stg = staged_sales(spark, folder)
     relations = {

@@ -11,6 +11,7 @@ from basketry.operators import splits as S
 from basketry.operators.rfm import rfm_metrics as rfm_metrics_op
 from basketry.plans.sales import sales_history, staged_sales
 from basketry.session import scratch_dir
+from basketry.sources.tables import read_parquet, table_path
 
 
 def purchase_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,3 +110,10 @@ def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_monthly_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_monthly_distinct_counts(staged_sales(spark, folder))
+
+
+def new_item_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """TF-IDF weights of newly catalogued products, by the vocabulary that training saved."""
+    path = (out or scratch_dir(spark, "vocabulary")).rstrip("/")
+    FE.tfidf(FE.item_documents(sales_history(spark, folder)))[1].save(path)
+    return FE.TfidfModel.load(spark, path).transform(read_parquet(spark, table_path(folder, "new_products")))

@@ -10,13 +10,15 @@ from basketry.operators import evaluation as E
 from basketry.operators import rfm as rfm_ops
 from basketry.operators import scoring as R
 from basketry.operators import splits as S
+from basketry.operators.cleaning import clean_sales, positive_quantity
 from basketry.operators.interactions import PURCHASES_CTE
 from basketry.operators.rfm import RFM_SEGMENTS_SQL
 from basketry.operators.scoring import SCORES_CTE
 from basketry.operators.splits import LEAVE_LAST_OUT_SQL, TIME_SPLIT_SQL
+from basketry.plans.etl import parse_drops
 from basketry.plans.recsys_data import purchase_events
 from basketry.plans.sales import staged_sales
-from basketry.schema import RECOMMENDATION_TABLE
+from basketry.schema import RAW_COLUMNS, RECOMMENDATION_TABLE
 from basketry.session import scratch_dir
 from basketry.sources import sinks, tables
 
@@ -215,7 +217,6 @@ def save_load_model(spark: SparkSession, folder: str, out: str | None = None) ->
     return FactorModel.load(spark, path).summary()
 
 
-
 def recommend_for(model_users: DataFrame, items: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` items for the listed customers; one row with rank 0 for each that the model does not know.
 
@@ -240,3 +241,31 @@ def recommend_for_customers(spark: SparkSession, folder: str) -> DataFrame:
     requests = spark.read.parquet(tables.table_path(folder, "recommendation_requests"))
     model = saved_model(spark, folder)
     return recommend_for(model.users, model.items, requests)
+
+
+def uptake(served: DataFrame, later: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per segment: customers served, those who bought later, and those who bought what was recommended.
+
+    ``served`` has (customer_id, stock_code), ``later`` clean purchase lines, ``segments`` (customer_id, segment_name).
+    """
+    spent = later.groupBy("customer_id", "stock_code").agg(F.sum("total_price").alias("spent"))
+    hits = served.join(spent, ["customer_id", "stock_code"]).groupBy("customer_id").agg(F.sum("spent").alias("spent"))
+    buyers = spent.select("customer_id", F.lit(True).alias("bought")).distinct()
+    per_customer = served.select("customer_id").distinct().join(segments, "customer_id")
+    per_customer = per_customer.join(buyers, "customer_id", "left").join(hits, "customer_id", "left")
+    counts = per_customer.groupBy("segment_name").agg(
+        F.count(F.lit(1)).alias("served"),
+        F.count("bought").alias("buyers"),
+        F.count("spent").alias("takers"),
+        F.coalesce(F.sum("spent"), F.lit(0)).cast("decimal(38,4)").alias("hit_revenue"),
+    )
+    return counts.select("segment_name", "served", "buyers", "takers", (F.col("takers") / F.col("served")).alias("uptake"), "hit_revenue")
+
+
+def recommendation_uptake(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow up the recommendations of unseen products in the export files delivered since."""
+    lines = parse_drops(spark, folder)[0].select(*RAW_COLUMNS)
+    latest = tables.retail_lines(spark, folder).select(F.max("invoice_date")).scalar()
+    later = positive_quantity(clean_sales(lines)).where(F.col("invoice_date") > latest)
+    segments = rfm_ops.rfm_segments(rfm_ops.rfm(staged_sales(spark, folder))).select("customer_id", "segment_name")
+    return uptake(recommend_unseen(spark, folder), later, segments)

@@ -24,7 +24,7 @@ from basketry.operators import splits as S
 from basketry.plans.recsys_data import purchase_events
 from basketry.plans.sales import sales_history
 from basketry.session import scratch_dir
-from basketry.sources import sinks
+from basketry.sources import sinks, tables
 
 EVENT_COLUMNS = ["customer_id", "stock_code", "quantity", "invoice_date"]
 
@@ -177,3 +177,20 @@ def hybrid_cv_train_eval(spark: SparkSession, folder: str, out: str | None = Non
                          final.params)
     FactorModel.from_tables(served).save(f"{base}/model")
     return scores
+
+
+def launch_new_products(spark: SparkSession, folder: str, out: str | None = None, n: int = 5) -> DataFrame:
+    """Train and save the hybrid model, load it, and rank new products per customer by their descriptions."""
+    base = _out(spark, out, "launch")
+    sales = sales_history(spark, folder)
+    feats, vocabulary = text_features(sales)
+    fitted = M.fit_hybrid(I.interactions(sales), item_features=feats)
+    parts = fitted.parts | {"item_features": feats, "terms": vocabulary.terms}
+    FactorModel.from_tables(FactorModel(fitted.users, fitted.items, parts, fitted.params)).save(f"{base}/model")
+    vocabulary.save(f"{base}/vocabulary")
+
+    model = FactorModel.load(spark, f"{base}/model")
+    products = tables.read_parquet(spark, tables.table_path(folder, "new_products"))
+    weights = FE.TfidfModel.load(spark, f"{base}/vocabulary").transform(products)
+    vectors = model.vectors_of(weights.withColumnRenamed("term", "feature"), products)
+    return R.recommend_look_alikes(model.users, vectors, n)

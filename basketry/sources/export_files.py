@@ -40,21 +40,13 @@ HEADER_NAMES = {
 CURRENT_HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
 LEGACY_HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
-# Explicit read schemas of the two header styles, as text columns: values are
-# validated and typed after reading, so a bad value quarantines its line.
-CURRENT_EXPORT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in CURRENT_HEADER.split(",")]
-)
-LEGACY_EXPORT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in LEGACY_HEADER.split(",")]
-)
-
 # One CSV field: quoted (commas and doubled quotes inside), bare (no comma, not
 # starting with a quote) or empty. Possessive quantifiers keep matching linear.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 LINE_PATTERN = "^" + ",".join([f"({_FIELD})"] * 8) + "$"
 
 ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+FRACTION_DATE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}$"
 US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 INTEGER = r"^[+-]?\d+$"
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -244,13 +236,34 @@ def file_audit(classified: DataFrame) -> DataFrame:
     )
 
 
-def read_raw_csv(spark: SparkSession, path: str, legacy: bool = False) -> DataFrame:
-    """Read headered export CSV files from storage with an explicit schema.
+def _typed(name: str, text: Column, value: Column) -> Column:
+    """``value``, or an error where there is text that it can't be read from."""
+    problem = F.concat(F.lit(f"{name} can't be read: "), text)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(problem)).otherwise(value).alias(name)
+
 
-    Doubled quotes are unescaped (``escape='"'``); values stay text, to be typed
-    by the same rules as the line parser.
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Typed invoice lines of all headered CSV files below ``path``.
+
+    Both header styles have the same columns in the same order, so a file is read by position and its
+    header is left out. Quoted fields may hold commas, doubled quotes and line breaks; an empty field is
+    null. A file under any other header, or a value of the wrong type, stops the job with a message.
     """
-    struct = LEGACY_EXPORT_SCHEMA if legacy else CURRENT_EXPORT_SCHEMA
-    df = spark.read.csv(path, schema=struct, header=True, escape='"', quote='"', mode="PERMISSIVE")
-    mapping = {f.name: HEADER_NAMES[f.name] for f in struct.fields}
-    return df.select(*[F.col(f"`{k}`").alias(v) for k, v in mapping.items()])
+    names = [HEADER_NAMES[name] for name in CURRENT_HEADER.split(",")]
+    lines = spark.read.csv(
+        path, schema=", ".join(f"{name} string" for name in names), header=False, multiLine=True, quote='"', escape='"',
+        lineSep="\n", nullValue="", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        maxCharsPerColumn=-1, mode="FAILFAST", recursiveFileLookup=True,
+    ).select(*[F.when(F.col(name) != "", F.col(name)).alias(name) for name in names])
+    headers = [F.array(*names) == F.split(F.lit(header), ",") for header in (CURRENT_HEADER, LEGACY_HEADER)]
+    date = F.col("invoice_date")
+    exact = F.when(date.rlike(FRACTION_DATE), date.try_cast("timestamp_ntz"))
+    typed = {
+        "quantity": F.col("quantity").try_cast("bigint"),
+        "invoice_date": F.coalesce(parse_timestamp(date), exact),
+        "price": F.col("price").try_cast("decimal(18,4)"),
+        "customer_id": F.regexp_replace("customer_id", r"\.0+$", "").try_cast("bigint"),
+    }
+    return lines.where(~(headers[0] | headers[1])).select(
+        *[_typed(name, F.col(name), typed[name]) if name in typed else F.col(name) for name in RAW_COLUMNS]
+    )

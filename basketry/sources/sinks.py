@@ -49,9 +49,10 @@ def write_clean_parquet(df: DataFrame, path: str, by_month: bool = True, mode: s
     """Write cleaned lines as Parquet, by invoice month.
 
     timestamp_ntz columns are stored as INT64 microseconds.
-    Month partitions let later jobs prune to the months they touch.
+    Month partitions let later jobs prune to the months they touch. Rows are brought together
+    by month first, large months over several tasks, so tasks don't each write a file per month.
     """
-    writer = (with_month(df) if by_month else df).write.mode(mode)
+    writer = (with_month(df).hint("rebalance", MONTH_COLUMN) if by_month else df).write.mode(mode)
     if by_month:
         writer = writer.partitionBy(MONTH_COLUMN)
     writer.parquet(path)
@@ -72,11 +73,14 @@ def publish(df: DataFrame, uri: str) -> str:
 def load_table(spark: SparkSession, uri: str, table: str, location: str, mode: str = "overwrite") -> DataFrame:
     """Load published Parquet into catalog table ``table`` stored at ``location``.
 
-    The schema comes from the files. ``overwrite`` is a full reload; ``append``
+    The schema and the month partitions come from the files. ``overwrite`` is a full reload; ``append``
     adds rows, so only an idempotent caller should use it.
     """
-    df = read_clean_parquet(spark, uri)
-    df.write.mode(mode).option("path", location).saveAsTable(table)
+    df = spark.read.parquet(uri)
+    months = [MONTH_COLUMN] if MONTH_COLUMN in df.columns else []
+    if months:
+        df = df.hint("rebalance", MONTH_COLUMN)
+    df.write.mode(mode).option("path", location).partitionBy(*months).saveAsTable(table)
     return spark.table(table)
 
 
