@@ -202,6 +202,12 @@ def _confirm(table: pa.Table, hubs: pa.Table, width: int, similarity: int) -> pa
     return pa.table({"doc_id": pa.array(pairs[:, 0]), "other": pa.array(pairs[:, 1])})
 
 
+def _meetings(members: DataFrame, bands: int, buckets: int) -> DataFrame:
+    """For each block, its keys that have more than one ``node``, with the number of reports."""
+    reports = members.groupBy("block").applyInArrow(lambda table: _report_members(table, bands, buckets), exchange.REPORT)
+    return kept(exchange.shared_keys(reports, count=True), "meetings")
+
+
 def _stars(members: DataFrame, meetings: DataFrame, bands: int, buckets: int, turn: int) -> DataFrame:
     """Pairs of each document with the hubs of its keys."""
     ranked = exchange.with_answers(
@@ -253,8 +259,7 @@ def near_duplicates(
 
     first = classed.where("doc_id = class_id").select("node", "doc_id")
     members = exchange.in_blocks(signed.join(first, "node", "left_semi").select("node", "bands"), "node", buckets)
-    reports = members.groupBy("block").applyInArrow(lambda table: _report_members(table, bands, buckets), exchange.REPORT)
-    meetings = kept(exchange.shared_keys(reports, count=True), "meetings")
+    meetings = _meetings(members, bands, buckets)
     links, reached, turn = None, None, 0
     while True:
         pairs = (
@@ -270,13 +275,20 @@ def near_duplicates(
                 pairs = pairs.join(own, end, "left").withColumn(f"{end}_in", F.coalesce(f"{end}_in", end))
             pairs = pairs.where("doc_id_in != hub_in").select("doc_id", "hub")
         pairs = kept(pairs, "pairs")
-        open_ids = pairs.select("doc_id").union(pairs.select("hub")).distinct()
-        some = texts if turn == 0 else texts.join(open_ids, "doc_id", "left_semi")
+        some = texts.join(pairs.select("doc_id").union(pairs.select("hub")).distinct(), "doc_id", "left_semi")
+        if turn == 0:  # all documents that meet another are in a pair by now
+            some = texts = kept(some, "texts")
+            members = kept(members.join(first.join(texts, "doc_id", "left_semi"), "node", "left_semi"), "members")
         found = kept(_confirmed(some, pairs, width, similarity, buckets), "links")
         if turn and not found.limit(1).count():
             break
         links = found if links is None else links.unionByName(found)
         reached, turn = components(links), turn + 1
+        # Keys whose documents are all in one component have nothing left to compare.
+        owners = first.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        owners = owners.select("node", F.coalesce("component", "doc_id").alias("owner"))
+        owned = members.join(owners, "node").select("block", F.col("owner").alias("node"), "bands")
+        meetings = _meetings(owned, bands, buckets)
     reached = reached.select(F.col("node").alias("class_id"), "component")
     component = F.coalesce("component", "class_id", "doc_id")
     return classed.join(reached, "class_id", "left").select(
