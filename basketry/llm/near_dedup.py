@@ -5,9 +5,9 @@ each bin keeps its smallest value. An empty bin takes the value of another bin,
 its own sequence of random numbers. Bands of the signature are the keys under which
 similar documents meet. Under each key all documents are compared with one hub alone, the
 member that shares the most keys with others, so a group of any size makes a star and not
-all its pairs. Pairs are then confirmed on the full sets of shingles. Documents that meet but
-are still apart are compared with other hubs, drawn anew for every key, until a round of
-that finds no link.
+all its pairs. Pairs are then confirmed on the full sets of shingles. Where documents of
+different components still meet, each is compared with hubs of other components, drawn
+anew in every round, until a round finds no link.
 """
 
 from __future__ import annotations
@@ -25,10 +25,13 @@ from basketry.session import ship_package
 from basketry.sources.tables import read_parquet, table_path
 
 BANDS, ROWS = 40, 6
+DRAWS = 4  # hubs for each key in the later rounds
 SIMILARITY = 80  # per cent
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_NODE_BITS = 53
+_SIEVE_BITS = 1 << 26  # 8 MB
+_HUB_REPORT = "bucket int, block int, keys binary, ranks binary, docs binary, groups binary"
+_HUBS = "block int, keys binary, hubs binary"
 
 
 def shingle_sets(column: pa.Array, width: int):
@@ -114,8 +117,15 @@ def _sign(batches, width: int, bands: int, rows: int):
 
 
 def _keys_of(table: pa.Table, bands: int) -> tuple[np.ndarray, np.ndarray]:
-    nodes = table.column("node").to_numpy()
-    return np.frombuffer(b"".join(table.column("bands").to_pylist()), np.uint64), np.repeat(nodes, bands)
+    """All keys of a block, and the row of the document that each belongs to."""
+    return np.frombuffer(b"".join(table.column("bands").to_pylist()), np.uint64), np.repeat(np.arange(table.num_rows), bands)
+
+
+def _repeated(keys: np.ndarray, rows: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys for each drawing of hubs in a turn (the first turn has one), their rows and the number of the drawing."""
+    draws = np.arange(DRAWS if turn else 1, dtype=np.uint64)
+    keys = (keys[None, :] + draws[:, None] * np.uint64(0xD1342543DE82EF95)).reshape(-1)
+    return keys, np.tile(rows, len(draws)), np.repeat(draws, len(rows))
 
 
 def _block(table: pa.Table) -> int:
@@ -123,40 +133,103 @@ def _block(table: pa.Table) -> int:
 
 
 def _report_members(table: pa.Table, bands: int, buckets: int) -> pa.Table:
-    return exchange.report(_block(table), *_keys_of(table, bands), buckets)
+    keys, rows = _keys_of(table, bands)
+    return exchange.report(_block(table), keys, table.column("doc_id").to_numpy()[rows], buckets)
 
 
-def _matched(table: pa.Table, answers: pa.Table, bands: int):
-    """Places of the block's keys that others share, their documents, and the answers."""
-    if not table.num_rows or not answers.num_rows:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    keys, nodes = _keys_of(table, bands)
-    known, owners = exchange.unpack(answers)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    hit = known[at] == keys
-    return keys[hit], nodes[hit], owners[at[hit]]
+def _two_first(keys: np.ndarray, ranks: np.ndarray, docs: np.ndarray, groups: np.ndarray):
+    """Place of the first entry of each key by rank, and of the first entry from another group (-1: there is none)."""
+    order = np.lexsort((docs, ranks, keys))
+    new = np.ones(len(order), bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    first, each = order[new], np.cumsum(new) - 1
+    other = np.flatnonzero(groups[order] != groups[first][each])
+    found, at = np.unique(each[other], return_index=True)
+    second = np.full(len(first), -1)
+    second[found] = order[other[at]]
+    return first, second
 
 
-def _report_ranked(table: pa.Table, answers: pa.Table, bands: int, buckets: int, turn: int) -> pa.Table:
-    """Report shared keys again, with the order in which documents become hubs.
+def _report_hubs(table: pa.Table, answers: pa.Table, bands: int, buckets: int, turn: int) -> pa.Table:
+    """Offer hubs for the shared keys of a block: for each key one document, and one of another component.
 
-    In the first turn a document that meets more others comes first, later the order is random for each key.
+    In the first turn a document that meets more others is preferred. Later each drawing has a random order of
+    all documents, so that keys with the same documents choose the same few hubs.
     """
-    keys, nodes, meetings = _matched(table, answers, bands)
-    if turn:
-        rank = (text.mix(keys + text.mix(nodes.astype(np.uint64) + np.uint64(turn << 56))) >> np.uint64(54)).astype(np.int64)
-    else:
-        different, back = np.unique(nodes, return_inverse=True)
-        weight = np.bincount(back, weights=meetings, minlength=len(different))
-        rank = 1023 - np.minimum(1023, 48 * np.log2(1 + weight)).astype(np.int64)[back]
-    return exchange.report(_block(table), keys, (rank << _NODE_BITS) | nodes, buckets)
+    out = {name: [] for name in ("bucket", "block", "keys", "ranks", "docs", "groups")}
+    if table.num_rows and answers.num_rows:
+        keys, rows = _keys_of(table, bands)
+        known, meetings = exchange.unpack(answers)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        hit = known[at] == keys
+        keys, rows, meetings = keys[hit], rows[hit], meetings[at[hit]]
+        weight = np.bincount(rows, weights=meetings, minlength=table.num_rows)
+        keys, rows, draw = _repeated(keys, rows, turn)
+        docs, groups = (table.column(name).to_numpy()[rows] for name in ("doc_id", "component"))
+        if turn:
+            order = text.mix(docs.astype(np.uint64) + text.mix(draw + np.uint64(turn * DRAWS)))
+            ranks = (order >> np.uint64(32)).astype(np.uint32)
+        else:
+            ranks = (1023 - np.minimum(1023, 48 * np.log2(1 + weight))).astype(np.uint32)[rows]
+        first, second = _two_first(keys, ranks, docs, groups)
+        offered = np.concatenate((first, second[second >= 0]))
+        home = (keys[offered] % np.uint64(buckets)).astype(np.int32)
+        for bucket in np.unique(home):
+            chosen = offered[home == bucket]
+            out["bucket"].append(int(bucket))
+            out["block"].append(_block(table))
+            for name, values in (("keys", keys), ("ranks", ranks), ("docs", docs), ("groups", groups)):
+                out[name].append(values[chosen].tobytes())
+    types = {"bucket": pa.int32(), "block": pa.int32()}
+    return pa.table({name: pa.array(values, types.get(name, pa.binary())) for name, values in out.items()})
+
+
+def _choose_hubs(table: pa.Table) -> pa.Table:
+    """For each block, its keys under which components meet, each with a hub, its component and a hub of another one."""
+    parts = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
+    keys, home = np.concatenate(parts), np.repeat(table.column("block").to_numpy(), [len(x) for x in parts])
+    ranks = np.frombuffer(b"".join(table.column("ranks").to_pylist()), np.uint32)
+    docs, groups = (np.frombuffer(b"".join(table.column(name).to_pylist()), np.int64) for name in ("docs", "groups"))
+    first, second = _two_first(keys, ranks, docs, groups)
+    open_keys = second >= 0
+    first, second = first[open_keys], second[open_keys]
+    known, hubs = keys[first], np.stack((docs[first], groups[first], docs[second]), axis=1)
+    blocks, asked = [], []
+    if len(known):
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        hit = known[at] == keys
+        order = np.lexsort((at[hit], home[hit]))
+        at, home = at[hit][order], home[hit][order]
+        new = np.ones(len(at), bool)
+        new[1:] = (at[1:] != at[:-1]) | (home[1:] != home[:-1])
+        at, home = at[new], home[new]
+        blocks, cuts = np.unique(home, return_index=True)
+        asked = np.split(at, cuts[1:])
+    return pa.table(
+        {
+            "block": pa.array(blocks, pa.int32()),
+            "keys": pa.array([known[x].tobytes() for x in asked], pa.binary()),
+            "hubs": pa.array([hubs[x].tobytes() for x in asked], pa.binary()),
+        }
+    )
 
 
-def _star(table: pa.Table, answers: pa.Table, bands: int) -> pa.Table:
-    _, nodes, hubs = _matched(table, answers, bands)
-    hubs = hubs & ((1 << _NODE_BITS) - 1)
-    pairs = np.unique(np.stack((nodes[nodes != hubs], hubs[nodes != hubs]), axis=1), axis=0)
-    return pa.table({"node": pa.array(pairs[:, 0], pa.int64()), "hub": pa.array(pairs[:, 1], pa.int64())})
+def _star(table: pa.Table, answers: pa.Table, bands: int, turn: int) -> pa.Table:
+    """Pairs of each document with the hubs of its keys, always from another component."""
+    pairs = np.zeros((0, 2), np.int64)
+    if table.num_rows and answers.num_rows:
+        keys, rows, _ = _repeated(*_keys_of(table, bands), turn)
+        known = np.frombuffer(b"".join(answers.column("keys").to_pylist()), np.uint64)
+        hubs = np.frombuffer(b"".join(answers.column("hubs").to_pylist()), np.int64).reshape(-1, 3)
+        order = np.argsort(known)
+        known, hubs = known[order], hubs[order]
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        hit = known[at] == keys
+        docs, groups = (table.column(name).to_numpy()[rows[hit]] for name in ("doc_id", "component"))
+        hub, hub_group, other = hubs[at[hit]].T
+        pairs = np.stack((docs, np.where(groups == hub_group, other, hub)), axis=1)
+        pairs = np.unique(pairs[docs != hub], axis=0)  # the other hub is compared with this one already
+    return pa.table({"doc_id": pa.array(pairs[:, 0], pa.int64()), "hub": pa.array(pairs[:, 1], pa.int64())})
 
 
 def _sets_of(table: pa.Table, wanted: np.ndarray, width: int) -> dict[int, np.ndarray]:
@@ -202,20 +275,31 @@ def _confirm(table: pa.Table, hubs: pa.Table, width: int, similarity: int) -> pa
     return pa.table({"doc_id": pa.array(pairs[:, 0]), "other": pa.array(pairs[:, 1])})
 
 
-def _meetings(members: DataFrame, bands: int, buckets: int) -> DataFrame:
-    """For each block, its keys that have more than one ``node``, with the number of reports."""
-    reports = members.groupBy("block").applyInArrow(lambda table: _report_members(table, bands, buckets), exchange.REPORT)
-    return kept(exchange.shared_keys(reports, count=True), "meetings")
-
-
 def _stars(members: DataFrame, meetings: DataFrame, bands: int, buckets: int, turn: int) -> DataFrame:
-    """Pairs of each document with the hubs of its keys."""
-    ranked = exchange.with_answers(
-        members, meetings, lambda table, known: _report_ranked(table, known, bands, buckets, turn), exchange.REPORT
+    """Pairs of ``doc_id`` and ``hub`` that meet under a key and are in different components."""
+    offers = exchange.with_answers(
+        members, meetings, lambda table, known: _report_hubs(table, known, bands, buckets, turn), _HUB_REPORT
     )
-    return exchange.with_answers(
-        members, exchange.shared_keys(ranked), lambda table, known: _star(table, known, bands), "node long, hub long"
+    hubs = offers.groupBy("bucket").applyInArrow(_choose_hubs, _HUBS)
+    return exchange.with_answers(members, hubs, lambda table, known: _star(table, known, bands, turn), "doc_id long, hub long")
+
+
+def _sifted(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is in ``ids``.
+
+    A bitmap of hashed ids, of the same size for any corpus, goes to all tasks first and holds back most
+    other texts before they are sent anywhere; the join then decides.
+    """
+    place = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(_SIEVE_BITS))
+    ids = ids.select("doc_id").distinct()
+    maps = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    likely = texts.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(maps), "part")
+    likely = likely.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*texts.columns)
+    return likely.join(ids, "doc_id", "left_semi")
 
 
 def _confirmed(texts: DataFrame, pairs: DataFrame, width: int, similarity: int, buckets: int) -> DataFrame:
@@ -252,44 +336,33 @@ def near_duplicates(
     signed = texts.mapInArrow(
         lambda batches: _sign(batches, width, bands, rows), "doc_id long, n_shingles long, set_name binary, bands binary"
     )
-    signed = kept(signed.withColumn("node", F.monotonically_increasing_id()), "signatures")
+    signed = kept(signed, "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_name", "n_shingles").agg(F.min("doc_id").alias("class_id"))
     classes = kept(classes, "names")  # read back, so that the join below can split a class with very many copies
     classed = kept(signed.drop("bands").join(classes, ["set_name", "n_shingles"], "left").drop("set_name"), "classes")
 
-    first = classed.where("doc_id = class_id").select("node", "doc_id")
-    members = exchange.in_blocks(signed.join(first, "node", "left_semi").select("node", "bands"), "node", buckets)
-    meetings = _meetings(members, bands, buckets)
-    links, reached, turn = None, None, 0
+    first = classed.where("doc_id = class_id").select("doc_id")
+    members = exchange.in_blocks(signed.join(first, "doc_id", "left_semi").select("doc_id", "bands"), "doc_id", buckets)
+    reports = members.groupBy("block").applyInArrow(lambda table: _report_members(table, bands, buckets), exchange.REPORT)
+    meetings = kept(exchange.shared_keys(reports, count=True), "meetings")
+    placed, turn = members.withColumn("component", F.col("doc_id")), 0
     while True:
-        pairs = (
-            _stars(members, meetings, bands, buckets, turn)
-            .join(first, "node")
-            .select("doc_id", F.col("hub").alias("node"))
-            .join(first.withColumnRenamed("doc_id", "hub"), "node")
-            .select("doc_id", "hub")
-        )
-        if reached is not None:
-            for end in ("doc_id", "hub"):
-                own = reached.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in"))
-                pairs = pairs.join(own, end, "left").withColumn(f"{end}_in", F.coalesce(f"{end}_in", end))
-            pairs = pairs.where("doc_id_in != hub_in").select("doc_id", "hub")
-        pairs = kept(pairs, "pairs")
-        some = texts.join(pairs.select("doc_id").union(pairs.select("hub")).distinct(), "doc_id", "left_semi")
+        pairs = kept(_stars(placed, meetings, bands, buckets, turn), "pairs")
+        some = _sifted(texts, pairs.select("doc_id").union(pairs.select("hub").alias("doc_id")))
         if turn == 0:  # all documents that meet another are in a pair by now
             some = texts = kept(some, "texts")
-            members = kept(members.join(first.join(texts, "doc_id", "left_semi"), "node", "left_semi"), "members")
-        found = kept(_confirmed(some, pairs, width, similarity, buckets), "links")
-        if turn and not found.limit(1).count():
+            placed = kept(placed.join(texts, "doc_id", "left_semi"), "placed")
+        links = kept(_confirmed(some, pairs, width, similarity, buckets), "links")
+        if turn and not links.limit(1).count():
             break
-        links = found if links is None else links.unionByName(found)
-        reached, turn = components(links), turn + 1
-        # Keys whose documents are all in one component have nothing left to compare.
-        owners = first.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        owners = owners.select("node", F.coalesce("component", "doc_id").alias("owner"))
-        owned = members.join(owners, "node").select("block", F.col("owner").alias("node"), "bands")
-        meetings = _meetings(owned, bands, buckets)
-    reached = reached.select(F.col("node").alias("class_id"), "component")
+        for end in ("doc_id", "other"):
+            home = placed.select(F.col("doc_id").alias(end), F.col("component").alias(f"{end}_in"))
+            links = links.join(home, end)
+        moves = kept(components(links.select("doc_id_in", "other_in")), "moves")
+        moves = moves.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+        placed = placed.join(moves, "component", "left").withColumn("component", F.coalesce("joined", "component"))
+        placed, turn = kept(placed.drop("joined"), "placed"), turn + 1
+    reached = placed.select(F.col("doc_id").alias("class_id"), "component")
     component = F.coalesce("component", "class_id", "doc_id")
     return classed.join(reached, "class_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
