@@ -30,6 +30,7 @@ SIMILARITY = 80  # per cent
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _SIEVE_BITS = 1 << 26  # 8 MB
+_GROUP_BYTES = 1 << 20  # texts compared together; each hub is sent once to every group that needs it
 _HUB_REPORT = "bucket int, block int, keys binary, ranks binary, docs binary, groups binary"
 _HUBS = "block int, keys binary, hubs binary"
 
@@ -288,7 +289,8 @@ def _sifted(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose ``doc_id`` is in ``ids``.
 
     A bitmap of hashed ids, of the same size for any corpus, goes to all tasks first and holds back most
-    other texts before they are sent anywhere; the join then decides.
+    other texts before they are sent anywhere; the join then decides. It is an inner join, since the optimizer
+    would move a semi-join ahead of the bitmap.
     """
     place = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(_SIEVE_BITS))
     ids = ids.select("doc_id").distinct()
@@ -299,7 +301,7 @@ def _sifted(texts: DataFrame, ids: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
     likely = texts.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(maps), "part")
     likely = likely.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*texts.columns)
-    return likely.join(ids, "doc_id", "left_semi")
+    return likely.join(ids, "doc_id")
 
 
 def _confirmed(texts: DataFrame, pairs: DataFrame, width: int, similarity: int, buckets: int) -> DataFrame:
@@ -351,8 +353,10 @@ def near_duplicates(
         some = _sifted(texts, pairs.select("doc_id").union(pairs.select("hub").alias("doc_id")))
         if turn == 0:  # all documents that meet another are in a pair by now
             some = texts = kept(some, "texts")
+            size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+            groups = min(buckets, 1 + size // _GROUP_BYTES)
             placed = kept(placed.join(texts, "doc_id", "left_semi"), "placed")
-        links = kept(_confirmed(some, pairs, width, similarity, buckets), "links")
+        links = kept(_confirmed(some, pairs, width, similarity, groups), "links")
         if turn and not links.limit(1).count():
             break
         for end in ("doc_id", "other"):
