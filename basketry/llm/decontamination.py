@@ -21,7 +21,8 @@ from basketry.session import ship_package
 from basketry.sources.tables import read_parquet, table_path
 
 Q = 8
-PIECE = 100
+PIECE, PIECE_STEP = 100, 50
+QUOTE, QUOTE_STEP = 64, 12  # every 75 characters of an item hold one of these whole
 EDITS = 0.06
 LEAST = 24
 BLOCK_BYTES = 4 << 20
@@ -67,17 +68,23 @@ def edit_budget(size: np.ndarray) -> np.ndarray:
 
 
 def index_items(items: list[tuple[int, str]]) -> Pieces | None:
-    """Cut items into half-overlapping stretches of ``PIECE`` characters and index their q-grams."""
+    """Cut items into overlapping stretches and index their q-grams.
+
+    The long stretches allow more edits close together; the short ones begin so often that a quote
+    of a part holds one of them, wherever it starts.
+    """
     item, pieces = [], []
     for name, words in items:
         raw = np.frombuffer((words or "").encode(), np.uint8)
         letters = np.frombuffer(plain(raw, np.array([0, len(raw)]))[0].tobytes().strip(), np.uint8)
         if len(letters) < LEAST:
             continue
-        last = max(0, len(letters) - PIECE)
-        for at in sorted({*range(0, last, PIECE // 2), last}):
-            item.append(name)
-            pieces.append(letters[at : at + PIECE])
+        for length, step in ((PIECE, PIECE_STEP), (QUOTE, QUOTE_STEP)):
+            last = max(0, len(letters) - length)
+            if length == PIECE or last:
+                for at in (*range(0, last, step), last):
+                    item.append(name)
+                    pieces.append(letters[at : at + length])
     if not pieces:
         return None
     size = np.array([len(p) for p in pieces])
@@ -86,8 +93,8 @@ def index_items(items: list[tuple[int, str]]) -> Pieces | None:
     for k, p in enumerate(pieces):
         letters[k, : len(p)] = p
         grams.append(packed(p)[: len(p) - Q + 1])
-        piece.append(np.full(len(grams[-1]), k))
-        offset.append(np.arange(len(grams[-1])))
+        piece.append(np.full(len(grams[-1]), k, np.int32))
+        offset.append(np.arange(len(grams[-1]), dtype=np.int16))
     grams, piece, offset = map(np.concatenate, (grams, piece, offset))
     order = np.argsort(grams, kind="stable")
     grams, piece, offset = grams[order], piece[order], offset[order]
@@ -147,7 +154,7 @@ def search(letters: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray,
     # a band is two steps wide and the next begins one step on, so edits never split a match between bands
     step = int(budget.max()) + 1
     bands = np.concatenate((diagonal // step, diagonal // step - 1))
-    key, count = np.unique((np.tile(pieces.piece[posting], 2) << 40) + bands + 1, return_counts=True)
+    key, count = np.unique((np.tile(pieces.piece[posting], 2).astype(np.int64) << 40) + bands + 1, return_counts=True)
     piece, start = key >> 40, ((key & ((1 << 40) - 1)) - 1) * step - PIECE
     enough = count >= bound[piece]
     piece, start = piece[enough], start[enough]
@@ -189,13 +196,16 @@ def _scan(batches, pieces: Pieces):
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Find every document that holds a stretch of a benchmark item with at most 6% edits.
+    """Find every document that quotes a benchmark item or a part of it, also with a few edits.
 
     ``docs`` has ``doc_id`` and ``text``; ``benchmark`` has ``item_id`` and ``text``; other columns are
-    ignored. Case, punctuation and white space don't count. A stretch has 100 characters, or is the whole
-    item if that is shorter. Returns one row per document and item: about where the item lies (bytes) and the
-    fewest edits of a stretch. Null and empty texts match nothing; items under 24 characters are not looked
-    for, since clean texts hold them by chance; an empty table on either side gives an empty result.
+    ignored. Case, punctuation and white space don't count. Any quote of 75 characters (about 13 words) is
+    found with up to 3 edits, and any of 149 characters with up to 6; an item of at most 64 characters is
+    looked for as a whole, with up to 6% edits. Characters beyond ASCII count by their bytes.
+
+    Returns one row per document and item: about where the item lies (bytes) and the fewest edits of a
+    stretch. Null and empty texts match nothing; items under 24 characters are not looked for, since clean
+    texts hold them by chance; an empty table on either side gives an empty result.
 
     The benchmark is the query set and goes to every task in blocks of at most about ``block_bytes``, one
     pass over the documents for each, so its size is never a matter of memory.
