@@ -19,6 +19,9 @@ from basketry.sources.tables import read_parquet, table_path
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_=.\-])(?=[A-Za-z+/_=\-]{0,80}[0-9])[A-Za-z0-9+/_=\-]{16,}"
 AROUND = 40
+BEFORE = rf"(?<=(^.{{0,{AROUND - 1}}}|.{{{AROUND}}}))"
+AFTER = rf"(?=(.{{0,{AROUND}}}))"
+PLACE = rf"(?s)(?=[A-Za-z0-9+/_=\-]{{16}}){BEFORE}({CANDIDATE}){AFTER}"
 
 #: Words that make a token readable rather than random.
 DICTIONARY = (
@@ -34,19 +37,12 @@ TEST_PATH = r"(?i)(^|[/_.\-])(tests?|examples?|samples?|fixtures?|mocks?|docs?)(
 
 
 def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """One row for each different candidate of a text, with the characters around its first place."""
-    found = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))))
+    """One row for each place of a candidate in a text, with the characters around it; equal places count once."""
+    parts = [F.regexp_extract_all("text", F.lit(PLACE), F.lit(group)) for group in (1, 2, 3)]
+    places = F.arrays_zip(*(part.alias(name) for part, name in zip(parts, ("before", "token", "after"))))
     where = F.col(path) if path else F.lit(None).cast("string")
-    rows = docs.select("doc_id", "text", where.alias("path"), found.alias("token"))
-    at = F.instr(F.col("text"), F.col("token"))
-    begin = F.greatest(at - AROUND, F.lit(1))
-    return rows.select(
-        "doc_id",
-        "path",
-        "token",
-        F.substr("text", begin, at - begin).alias("before"),
-        F.substr("text", at + F.length("token"), F.lit(AROUND)).alias("after"),
-    )
+    rows = docs.select("doc_id", where.alias("path"), F.explode(F.array_distinct(places)).alias("place"))
+    return rows.select("doc_id", "path", "place.*")
 
 
 def _share(pattern: str) -> Column:
@@ -133,11 +129,11 @@ def scan(docs: DataFrame, forest: RandomForestClassificationModel, path: str | N
 
     ``docs`` has ``doc_id`` and ``text``, and may have a column with the path of each text. Returns ``doc_id``,
     ``token``, ``score`` (the share of trees that call it a secret, by their leaves) and ``secret``. A token that
-    is repeated in a text gives one row. Null and empty texts, and texts without a candidate, give no row.
+    is repeated in a text gives one row, with the highest score of all its places. Null and empty texts, and texts without a candidate, give no row.
     """
     judged = forest.transform(_vectors(candidates(docs, path)))
-    score = vector_to_array("probability")[1].alias("score")
-    return judged.select("doc_id", "token", score, (score >= threshold).alias("secret"))
+    score = F.max(vector_to_array("probability")[1]).alias("score")
+    return judged.groupBy("doc_id", "token").agg(score).withColumn("secret", F.col("score") >= threshold)
 
 
 def redact(docs: DataFrame, findings: DataFrame, mark: str = "[removed secret]") -> DataFrame:
