@@ -1,6 +1,7 @@
 """Find credentials in texts, with a random forest that removes false findings.
 
-Every long token with letters or digits that could be a key is a candidate. The forest
+Every long token with letters or digits that could be a key is a candidate, also with dots
+inside, and so is any value after a word such as password, secret or token. The forest
 judges it by its length, its kinds of characters and the changes between them, how much of
 it dictionary words cover, the path of the text and the words around it. All of it runs as
 DataFrame expressions and MLlib.
@@ -17,11 +18,19 @@ from pyspark.sql import functions as F
 from basketry.functions.hashing import seeded_hash, unit_interval
 from basketry.sources.tables import read_parquet, table_path
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.\-])(?=[A-Za-z+/_=\-]{0,80}[0-9])[A-Za-z0-9+/_=\-]{16,}"
 AROUND = 40
 BEFORE = rf"(?<=(^.{{0,{AROUND - 1}}}|.{{{AROUND}}}))"
 AFTER = rf"(?=(.{{0,{AROUND}}}))"
-PLACE = rf"(?s)(?=[A-Za-z0-9+/_=\-]{{16}}){BEFORE}({CANDIDATE}){AFTER}"
+_SIGN = r"[A-Za-z0-9+/_=\-]"
+_NAMED = r"(?:token|secret|passw(?:or)?d|passphrase|pwd|api.?key|access.?key|private.?key|credentials?|auth\w*|bearer)"
+_GIVEN = r"""["']?\]?\s{0,4}(?:=>|:=|=|:|\s(?:is\s)?)\s{0,4}"""
+_VALUE = r"""(?<=")[^"\r\n]+(?=")|(?<=')[^'\r\n]+(?=')|(?<=`)[^`\r\n]+(?=`)|[^\s"'`]\S*(?<![.,;:)\]}>"'`])"""
+#: Places of candidates, each with the groups before, token and after: long runs, runs joined by dots, and named values.
+PLACES = (
+    rf"(?s)(?<!{_SIGN})(?=[+/_=\-]{{0,80}}[A-Za-z0-9])(?={_SIGN}{{16}}){BEFORE}({_SIGN}+){AFTER}",
+    rf"(?s)(?<![A-Za-z0-9+/_=.\-])(?=[A-Za-z0-9+/_=.\-]{{16}})(?={_SIGN}++\.{_SIGN}){BEFORE}({_SIGN}++(?:\.{_SIGN}++)+){AFTER}",
+    rf"(?si){_NAMED}{_GIVEN}[\"'`]?{BEFORE}({_VALUE}){AFTER}",
+)
 
 #: Words that make a token readable rather than random.
 DICTIONARY = (
@@ -31,15 +40,17 @@ DICTIONARY = (
     "release report request sample secret server service session source src staging storage style system table temp "
     "test text time token type update upload user value version video view web with work your"
 ).split()
-ASSIGNED = r"""(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|auth\w*|bearer)["']?\s*(=|:|\s)\s*["']?$"""
+ASSIGNED = rf"""(?i){_NAMED}{_GIVEN}["'`]?$"""
 HARMLESS = r"""(?i)(sha\d*|md5|commit|revision|digest|checksum|hash|uuid|guid|etag|id|isbn|phone|card|order|invoice)["']?\s*(=|:|#|\s)\s*["']?$"""
+FINDINGS_EACH = 3  # practice findings for each chosen document
 TEST_PATH = r"(?i)(^|[/_.\-])(tests?|examples?|samples?|fixtures?|mocks?|docs?)([/_.\-]|$)"
 
 
 def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """One row for each place of a candidate in a text, with the characters around it; equal places count once."""
-    parts = [F.regexp_extract_all("text", F.lit(PLACE), F.lit(group)) for group in (1, 2, 3)]
-    places = F.arrays_zip(*(part.alias(name) for part, name in zip(parts, ("before", "token", "after"))))
+    part = lambda pattern, group: F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
+    names = ("before", "token", "after")
+    places = F.concat(*(F.arrays_zip(*(part(p, k + 1).alias(n) for k, n in enumerate(names))) for p in PLACES))
     where = F.col(path) if path else F.lit(None).cast("string")
     rows = docs.select("doc_id", where.alias("path"), F.explode(F.array_distinct(places)).alias("place"))
     return rows.select("doc_id", "path", "place.*")
@@ -59,6 +70,9 @@ def features() -> dict[str, Column]:
         "capitals": _share("[A-Z]"),
         "hex": _share("[0-9a-f]"),
         "signs": _share(r"[+/_=\-]"),
+        "dots": _share(r"\."),
+        "other_signs": _share(r"[^A-Za-z0-9+/_=.\-]"),
+        "called": F.col("token").rlike(r"[(\[{$<]").cast("double"),
         "digit_changes": _share("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]"),
         "case_changes": _share("(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]"),
         "hard_pairs": _share("(?i)[bcdfghjklmnpqrstvwxz](?=[bcdfghjkmnpqvwxz])"),
@@ -90,17 +104,42 @@ def practice_findings(docs: DataFrame, most: int = 4000, seed: int = 23) -> Data
     """Labelled findings for a corpus that has none: keys and look-alikes set into its own sentences.
 
     About ``most`` documents, chosen by a hash of ``doc_id``, give the words around a finding. Half the
-    findings are random keys where programs keep them; the others are checksums, identifiers, card and
-    phone numbers, file names and readable names.
+    findings are random keys and passwords where programs and people keep them; the others are checksums,
+    identifiers, card and phone numbers, addresses, file names, readable names, and the corpus's own words.
     """
     total = docs.count()
     rows = docs.where((unit_interval(seeded_hash(seed, "doc_id")) < most / max(total, 1)) & F.col("text").isNotNull())
-    dice = F.pmod(seeded_hash(seed + 1, "doc_id"), F.lit(12))
-    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 512)
+    rows = rows.select("doc_id", "text", F.explode(F.sequence(F.lit(1), F.lit(FINDINGS_EACH))).alias("turn"))
+    digest = F.sha2(F.concat_ws(":", F.lit(str(seed)), F.col("doc_id").cast("string"), F.col("turn").cast("string")), 512)
     mixed = F.regexp_replace(F.base64(F.unhex(digest)), r"\s", "")
     number = F.regexp_replace(F.translate(digest, "abcdef", "012345"), "^0", "4")
-    word = lambda k: F.element_at(F.array(*map(F.lit, DICTIONARY)), (F.pmod(seeded_hash(seed + k, "doc_id"), F.lit(len(DICTIONARY))) + 1).cast("int"))
+    word = lambda k: F.element_at(F.array(*map(F.lit, DICTIONARY)), (F.pmod(seeded_hash(seed + k, "doc_id", "turn"), F.lit(len(DICTIONARY))) + 1).cast("int"))
+    letters = F.translate(mixed, "0123456789+/=", "qwxzjkvbgfhpt")
+    own = lambda k: F.coalesce(F.nullif(F.try_element_at(F.split(F.substring("text", 30, 120), r"[^\p{L}]+", k + 2), F.lit(k)), F.lit("")), F.lit("and"))
+    joined = F.substring(F.concat(F.regexp_replace(F.substring("text", 40, 60), "[^A-Za-z]", ""), word(2), word(3), word(4), word(5)), 1, 24)
+    marked = F.concat(F.substring(mixed, 3, 4), F.lit("!"), F.substring(mixed, 9, 3), F.lit("@"), F.substring(mixed, 15, 2))
+    chosen = F.concat(F.initcap(word(2)), F.translate(F.substring(digest, 1, 3), "abcdef", "012345"), F.lit("!"))
+    claims = F.regexp_replace(F.base64(F.concat(F.lit('{"sub":"').cast("binary"), F.substring(digest, 1, 20).cast("binary"))), r"\s|=", "")
     kinds = [
+        ("password = \"", marked, '"', 1),
+        ("password: ", F.substring(mixed, 20, 10), "", 1),
+        ("the password is ", chosen, "", 1),
+        ("secret='", F.substring(letters, 1, 12), "'", 1),
+        ("api_key = \"", F.substring(letters, 5, 28), '"', 1),
+        ("", F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 9, 16))), "", 1),
+        ("", F.concat_ws(".", F.lit("SG"), F.substring(mixed, 1, 22), F.substring(mixed, 30, 43)), "", 1),
+        ("", F.concat_ws(".", F.lit("eyJhbGciOiJIUzI1NiJ9"), claims, F.substring(mixed, 30, 43)), "", 1),
+        ("", F.substring(mixed, 30, 43), "", 1),
+        ("the password ", own(2), "", 0),
+        ("secret ", own(3), "", 0),
+        ("token: ", word(2), "", 0),
+        ('password = "', F.concat_ws("_", F.lit("your"), word(3)), '"', 0),
+        ("token = ", F.concat(word(2), F.lit("."), word(3), F.lit("()")), "", 0),
+        ("", joined, "", 0),
+        ("", F.upper(joined), "", 0),
+        ("", F.concat(word(2), F.initcap(word(3)), F.initcap(word(4)), F.initcap(word(5))), "", 0),
+        ("", F.concat(F.lit("www."), own(2), F.lit("-"), word(3), F.lit(".com/"), word(4)), "", 0),
+        ("", F.concat(word(2), F.lit("_2021."), own(3), F.lit(".tar.gz")), "", 0),
         ('token = "', F.substring(digest, 1, 40), '"', 1),
         ("api_key: ", F.substring(mixed, 1, 32), "", 1),
         ("password='", F.substring(mixed, 5, 18), "'", 1),
@@ -114,6 +153,7 @@ def practice_findings(docs: DataFrame, most: int = 4000, seed: int = 23) -> Data
         ("", F.concat_ws("/", word(2), word(3), F.concat(word(4), F.lit("_v2"))), "", 0),
         ('key = "', F.concat_ws("_", word(5), word(6), word(7), F.lit("01")), '"', 0),
     ]
+    dice = F.pmod(seeded_hash(seed + 1, "doc_id", "turn"), F.lit(len(kinds)))
     pick = lambda part: F.element_at(F.array(*(x if isinstance(x, Column) else F.lit(x) for x in (k[part] for k in kinds))), (dice + 1).cast("int"))
     return rows.select(
         F.lit(None).cast("string").alias("path"),
@@ -137,9 +177,18 @@ def scan(docs: DataFrame, forest: RandomForestClassificationModel, path: str | N
 
 
 def redact(docs: DataFrame, findings: DataFrame, mark: str = "[removed secret]") -> DataFrame:
-    """Replace every confirmed secret in ``text``; all rows and columns stay, and ``doc_id`` may repeat."""
-    tokens = findings.where("secret").groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_set("token")).alias("_tokens"))
-    cleaned = F.aggregate(F.sort_array("_tokens", asc=False), F.col("text"), lambda text, token: F.replace(text, token, F.lit(mark)))
+    """Replace every confirmed secret in ``text``; all rows and columns stay, and ``doc_id`` may repeat.
+
+    Longer secrets go first, since they may hold others. One under 16 characters is not replaced inside a longer word.
+    """
+    sized = F.struct(F.length("token").alias("size"), "token")
+    tokens = findings.where("secret").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(sized).alias("_tokens"))
+    literal = lambda token: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(token, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+    written = F.lit(mark.replace("\\", r"\\").replace("$", r"\$"))
+    replaced = lambda text, x: F.when(x["size"] < 16, F.regexp_replace(text, literal(x["token"]), written)).otherwise(
+        F.replace(text, x["token"], F.lit(mark))
+    )
+    cleaned = F.aggregate(F.sort_array("_tokens", asc=False), F.col("text"), replaced)
     rows = docs.join(tokens, F.col("doc_id") == F.col("_id"), "left")
     return rows.withColumn("text", F.when(F.col("_tokens").isNull(), F.col("text")).otherwise(cleaned)).select(*docs.columns)
 
