@@ -50,7 +50,9 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """One row for each place of a candidate in a text, with the characters around it; equal places count once."""
     part = lambda pattern, group: F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
     names = ("before", "token", "after")
-    places = F.concat(*(F.arrays_zip(*(part(p, k + 1).alias(n) for k, n in enumerate(names))) for p in PLACES))
+    found = lambda p: F.arrays_zip(*(part(p, k + 1).alias(n) for k, n in enumerate(names)))
+    # most texts hold no candidate, and one search tells
+    places = F.concat(*(F.when(F.col("text").rlike(p), found(p)).otherwise(F.array()) for p in PLACES))
     where = F.col(path) if path else F.lit(None).cast("string")
     rows = docs.select("doc_id", where.alias("path"), F.explode(F.array_distinct(places)).alias("place"))
     return rows.select("doc_id", "path", "place.*")
