@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.components import kept
@@ -166,11 +166,13 @@ def _search_block(points: pa.Table, queries: pa.Table, most: int) -> pa.Table:
 
 
 def _merged(found: DataFrame, most: int) -> DataFrame:
-    """The best of all blocks' answers to each query, as rows of ``query``, ``rank``, ``vec_id`` and ``score``."""
-    pairs = found.select("query", F.explode(F.arrays_zip("ids", "scores")).alias("hit"))
-    pairs = pairs.select("query", F.col("hit.ids").alias("vec_id"), F.col("hit.scores").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= most)
+    """The best of all blocks' answers to each query: ``hits`` has ``loss`` (the score with its sign turned) and ``vec_id``.
+
+    A block answers a query with one row, so a query brings together no more than ``most`` hits for each block.
+    """
+    own = F.transform(F.arrays_zip("scores", "ids"), lambda x: F.struct((-x["scores"]).alias("loss"), x["ids"].alias("vec_id")))
+    every = F.array_sort(F.flatten(F.collect_list(own)))
+    return found.groupBy("query").agg(F.slice(every, 1, most).alias("hits"))
 
 
 def _scan(batches, probes: np.ndarray, names: list[int], most: int):
@@ -197,7 +199,7 @@ def enough_visits(points: DataFrame, asked: DataFrame, tree: Tree, k: int, recal
     probes = asked.orderBy(F.xxhash64(F.lit(3), "query")).limit(PROBES).select("query", "embedding").toArrow()
     names, vectors = probes.column("query").to_pylist(), matrix(probes.column("embedding"))
     true = _merged(points.select("point", "embedding").mapInArrow(lambda b: _scan(b, vectors, names, k), FOUND), k)
-    true = true.join(points.select(F.col("point").alias("vec_id"), "leaf"), "vec_id").select("query", "leaf").toPandas()
+    true = true.select("query", F.inline("hits")).join(points.select(F.col("point").alias("vec_id"), "leaf"), "vec_id").select("query", "leaf").toPandas()
     far, leaves = tree.distances(_asked(vectors)), int(tree.leaf.max()) + 1
     needed = np.zeros(leaves + 1, np.int64)
     for row, (query, wanted) in enumerate(zip(names, (true.leaf[true["query"] == q] for q in names))):
@@ -296,12 +298,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
         .cogroup(routed.select("block", "slice", "query", "embedding", "leaves").groupBy("block", "slice"))
         .applyInArrow(lambda stored, asked: _search_block(stored, asked, k + 1), FOUND)
     )
-    hits = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score")))
-    answers = _merged(found, k + 1).groupBy("query").agg(hits.alias("hits"))
-    answers = kept(answers.join(classes, "query").select("embedding", "hits"), "answers")
+    answers = kept(_merged(found, k + 1).join(classes, "query").select("embedding", "hits"), "answers")
     others = F.slice(F.filter("hits", lambda hit: hit["vec_id"] != F.col("query_id")), 1, k)
     return asked.join(answers, "embedding").select("query_id", F.posexplode(others).alias("at", "hit")).select(
-        "query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", "hit.score"
+        "query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.loss")).alias("score")
     )
 
 
