@@ -80,18 +80,20 @@ def learn(labelled: DataFrame, per_language: int = 500, centroids: int = 4, seed
     """Learn centroids from ``doc_id``, ``text`` and ``lang``.
 
     About ``per_language`` texts of each language are used, chosen by a hash of ``doc_id``; all others are
-    only counted. Rows without text or language are ignored. Without any row nothing is learned, and every
-    text is then rejected.
+    only counted. Rows without language, and texts without a letter or a trigram, are ignored; a language that has no
+    others is not learned. Repeated rows count as often as they stand there. Without any row nothing is learned, and
+    every text is then rejected.
     """
     ship_package(labelled.sparkSession)
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(F.col("doc_id"), "text", "lang")
+    told = F.col("text").rlike(r"\p{L}") & (F.octet_length("text") > 2) & F.col("lang").isNotNull()
+    labelled = labelled.where(told).select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     share: Column = F.lit(0.0)
     for lang, size in sizes.items():
         share = F.when(F.col("lang") == lang, F.lit(per_language / size)).otherwise(share)
     sample = labelled.where(unit_interval(seeded_hash(seed, "doc_id")) < share) if sizes else labelled
     found = sample.select("lang", "text").mapInArrow(_packed_counts, "lang string, counts binary").collect()
-    found.sort(key=lambda r: (r["lang"], bytes(r["counts"])))
+    found = sorted((r for r in found if any(r["counts"])), key=lambda r: (r["lang"], bytes(r["counts"])))
     size = 1 << _BITS
     counts = np.frombuffer(b"".join(r["counts"] for r in found), np.uint16).reshape(-1, size)
     counts = counts.astype(np.float32)

@@ -25,11 +25,13 @@ _SIGN = r"[A-Za-z0-9+/_=\-]"
 _NAMED = r"(?:token|secret|passw(?:or)?d|passphrase|pwd|api.?key|access.?key|private.?key|credentials?|auth\w*|bearer)"
 _GIVEN = r"""["']?\]?\s{0,4}(?:=>|:=|=|:|\s(?:is\s)?)\s{0,4}"""
 _VALUE = r"""(?<=")[^"\r\n]+(?=")|(?<=')[^'\r\n]+(?=')|(?<=`)[^`\r\n]+(?=`)|[^\s"'`]\S*(?<![.,;:)\]}>"'`])"""
-#: Places of candidates, each with the groups before, token and after: long runs, runs joined by dots, and named values.
+#: Places of candidates, each with the groups before, token and after: long runs, runs joined by dots, named values, and
+#: passwords after a user name in an address or a command.
 PLACES = (
     rf"(?s)(?<!{_SIGN})(?=[+/_=\-]{{0,80}}[A-Za-z0-9])(?={_SIGN}{{16}}){BEFORE}({_SIGN}+){AFTER}",
-    rf"(?s)(?<![A-Za-z0-9+/_=.\-])(?=[A-Za-z0-9+/_=.\-]{{16}})(?={_SIGN}++\.{_SIGN}){BEFORE}({_SIGN}++(?:\.{_SIGN}++)+){AFTER}",
+    rf"(?s)(?<![A-Za-z0-9+/_=.\-])(?=[A-Za-z0-9+/_=.\-]{{16}})(?={_SIGN}++\.{_SIGN}){BEFORE}({_SIGN}++(?:\.{_SIGN}++)++){AFTER}",
     rf"(?si){_NAMED}{_GIVEN}[\"'`]?{BEFORE}({_VALUE}){AFTER}",
+    rf"""(?s)(?<=://[^\s/:@"']{{1,40}}:|\s-u ["']?[^\s/:@"']{{1,40}}:){BEFORE}([^\s@"'`]+){AFTER}""",
 )
 
 #: Words that make a token readable rather than random.
@@ -40,7 +42,7 @@ DICTIONARY = (
     "release report request sample secret server service session source src staging storage style system table temp "
     "test text time token type update upload user value version video view web with work your"
 ).split()
-ASSIGNED = rf"""(?i){_NAMED}{_GIVEN}["'`]?$"""
+ASSIGNED = rf"""(?i){_NAMED}{_GIVEN}["'`]?$|(://|\s-u ["']?)[^\s/:@"']+:$"""
 HARMLESS = r"""(?i)(sha\d*|md5|commit|revision|digest|checksum|hash|uuid|guid|etag|id|isbn|phone|card|order|invoice)["']?\s*(=|:|#|\s)\s*["']?$"""
 FINDINGS_EACH = 3  # practice findings for each chosen document
 TEST_PATH = r"(?i)(^|[/_.\-])(tests?|examples?|samples?|fixtures?|mocks?|docs?)([/_.\-]|$)"
@@ -108,9 +110,13 @@ def practice_findings(docs: DataFrame, most: int = 4000, seed: int = 23) -> Data
     About ``most`` documents, chosen by a hash of ``doc_id``, give the words around a finding. Half the
     findings are random keys and passwords where programs and people keep them; the others are checksums,
     identifiers, card and phone numbers, addresses, file names, readable names, and the corpus's own words.
+    Look-alikes stand in files of tests and examples more often than keys do. A few hundred findings have no words around
+    them, so there is something to learn from even where no document has text.
     """
     total = docs.count()
     rows = docs.where((unit_interval(seeded_hash(seed, "doc_id")) < most / max(total, 1)) & F.col("text").isNotNull())
+    bare = docs.sparkSession.range(-100, 0).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
+    rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), "text").unionByName(bare)
     rows = rows.select("doc_id", "text", F.explode(F.sequence(F.lit(1), F.lit(FINDINGS_EACH))).alias("turn"))
     digest = F.sha2(F.concat_ws(":", F.lit(str(seed)), F.col("doc_id").cast("string"), F.col("turn").cast("string")), 512)
     mixed = F.regexp_replace(F.base64(F.unhex(digest)), r"\s", "")
@@ -132,6 +138,9 @@ def practice_findings(docs: DataFrame, most: int = 4000, seed: int = 23) -> Data
         ("", F.concat_ws(".", F.lit("SG"), F.substring(mixed, 1, 22), F.substring(mixed, 30, 43)), "", 1),
         ("", F.concat_ws(".", F.lit("eyJhbGciOiJIUzI1NiJ9"), claims, F.substring(mixed, 30, 43)), "", 1),
         ("", F.substring(mixed, 30, 43), "", 1),
+        ("postgres://admin:", F.substring(mixed, 7, 9), "@db.local/main", 1),
+        ("curl -u admin:", marked, " https://host", 1),
+        ("https://host:", F.substring(number, 1, 4), "/index", 0),
         ("the password ", own(2), "", 0),
         ("secret ", own(3), "", 0),
         ("token: ", word(2), "", 0),
@@ -157,8 +166,11 @@ def practice_findings(docs: DataFrame, most: int = 4000, seed: int = 23) -> Data
     ]
     dice = F.pmod(seeded_hash(seed + 1, "doc_id", "turn"), F.lit(len(kinds)))
     pick = lambda part: F.element_at(F.array(*(x if isinstance(x, Column) else F.lit(x) for x in (k[part] for k in kinds))), (dice + 1).cast("int"))
+    usual, trial = (F.array(*map(F.lit, names)) for names in (("src/app.py", "deploy/settings.env"), ("tests/keys.txt", "docs/example.md")))
+    luck = unit_interval(seeded_hash(seed + 2, "doc_id", "turn"))
+    place = F.when(luck < F.when(pick(3) == 1, 0.1).otherwise(0.4), trial).when(luck < 0.8, usual)
     return rows.select(
-        F.lit(None).cast("string").alias("path"),
+        place[F.pmod("doc_id", F.lit(2)).cast("int")].alias("path"),
         pick(1).alias("token"),
         F.concat(F.substring("text", 1, 24), F.lit(" "), pick(0)).alias("before"),
         F.concat(pick(2), F.lit(" "), F.substring("text", 25, 24)).alias("after"),
@@ -171,7 +183,8 @@ def scan(docs: DataFrame, forest: RandomForestClassificationModel, path: str | N
 
     ``docs`` has ``doc_id`` and ``text``, and may have a column with the path of each text. Returns ``doc_id``,
     ``token``, ``score`` (the share of trees that call it a secret, by their leaves) and ``secret``. A token that
-    is repeated in a text gives one row, with the highest score of all its places. Null and empty texts, and texts without a candidate, give no row.
+    is repeated in a text gives one row, with the highest score of all its places; so does one in repeated rows. Null and
+    empty texts, texts without a candidate, and an empty table give no row. Other columns are ignored.
     """
     judged = forest.transform(_vectors(candidates(docs, path)))
     score = F.max(vector_to_array("probability")[1]).alias("score")
