@@ -1,25 +1,26 @@
 """Loading jobs: parse the export files, snapshot, clean, publish and load.
 
 ``etl_daily_full_load`` is the full daily run (every file, sales table replaced).
-``incremental_sales_load`` appends what is new: it keeps a log of processed files,
-so a rerun or a restart after a failure finds nothing left to do, and it anti-joins
-each batch against the target on all nine columns, limited to the invoice months
-the batch touches, so a crash between the append and the log entry cannot add a
-row twice.
+``incremental_sales_load`` appends what is new: a log names the loads that count and their
+files, so a rerun finds nothing left to do and rows of a stopped load are never read. Each
+load is compared with the table on all nine columns, limited to the invoice months it
+touches. ``withdraw_delivery`` takes the files of one day back out.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.joins import null_safe_key
 from basketry.operators import cleaning
 from basketry.operators import rfm as rfm_ops
-from basketry.schema import RAW_COLUMNS, SALES, SALES_COLUMNS
+from basketry.schema import RAW_COLUMNS, SALES_COLUMNS
 from basketry.session import scratch_dir
 from basketry.sources import export_files as X
-from basketry.sources import sinks, tables
+from basketry.sources import sinks, tables, versions
+from basketry.sources.sales_store import SalesStore
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -40,7 +41,7 @@ def read_export_files(spark: SparkSession, folder: str, out: str | None = None)
     with X.classified_once(tables.csv_drops(spark, folder)) as classified:
         sinks.snapshot_parquet(X.rejected_lines(classified), f"{base}/quarantine")
         sinks.snapshot_parquet(X.parsed_lines(classified), f"{base}/raw_snapshot")
-    return spark.read.parquet(f"{base}/raw_snapshot").select(*X.PARSED_COLUMNS)
+    return spark.read.parquet(versions.newest(spark, f"{base}/raw_snapshot")).select(*X.PARSED_COLUMNS)
 
 
 def export_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +75,9 @@ def etl_daily_full_load(
 
 def _load_snapshot(spark: SparkSession, base: str, publish_uri: str | None, table: str) -> DataFrame:
     """Clean the snapshot of raw rows, publish the clean rows and replace the sales table by them."""
-    clean = cleaning.clean_sales(tables.read_parquet(spark, f"{base}/raw_snapshot"))
+    clean = cleaning.clean_sales(tables.read_parquet(spark, versions.newest(spark, f"{base}/raw_snapshot")))
     uri = sinks.publish(clean, publish_uri or f"{base}/published/sales")
-    loaded = sinks.load_table(spark, uri, table, f"{base}/warehouse/{table}", mode="overwrite")
+    loaded = sinks.load_table(spark, uri, table, f"{base}/warehouse/{table}")
     return loaded.select(*SALES_COLUMNS)
 
 
@@ -89,19 +90,12 @@ def backfill_from_csv(
     return _load_snapshot(spark, base, publish_uri, table)
 
 
-def _clean_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed, rejected = X.read_export_lines(lines)
-    return cleaning.clean_sales(parsed.select(*RAW_COLUMNS)), rejected
-
-
-def append_new_rows(spark: SparkSession, clean: DataFrame, target: str) -> None:
-    """Append rows of ``clean`` not already in the target (equal in all nine columns)."""
-    months = sinks.month_values(clean)
-    if not months:
-        return
-    existing = spark.read.parquet(target).where(sinks.months_filter(months)).select(*SALES_COLUMNS)
-    fresh = clean.alias("l").join(existing.alias("r"), null_safe_key(SALES_COLUMNS), "left_anti")
-    sinks.write_clean_parquet(fresh, target, mode="append")
+def _load_files(store: SalesStore, lines: DataFrame, files: DataFrame, instead_of: tuple[int, list[str]] | None = None) -> None:
+    """Parse and clean the lines of ``files`` and add them to the table as one load."""
+    batch = lines.join(files.select("file_name"), "file_name", "left_semi")
+    with X.classified_once(batch) as classified:
+        clean = cleaning.clean_sales(X.parsed_lines(classified).select(*RAW_COLUMNS))
+        store.add(clean, X.rejected_lines(classified), files, instead_of)
 
 
 def incremental_load(
@@ -112,42 +106,47 @@ def incremental_load(
     days_per_run: int | None = None,
     max_runs: int | None = None,
 ) -> DataFrame:
-    """Append the cleaned rows of export files not yet processed to the target.
+    """Append the cleaned rows of export files not yet processed to the table at ``target``.
 
-    ``lines`` are export-file lines; files are processed in drop_date order,
-    ``days_per_run`` drop dates at a time (all pending by default). ``history``
-    seeds the target first; a load that stopped while seeding starts over. ``max_runs`` stops early, as a
-    stopped job would; calling again resumes from the file log.
+    ``lines`` are export-file lines; files are processed in drop_date order, ``days_per_run`` drop dates at a
+    time (all pending by default). ``history`` fills the table first; without it the table starts empty.
+    ``max_runs`` stops early, as a stopped job would; calling again resumes from the log.
     """
-    log = f"{target}/_file_log"
-    data = f"{target}/data"
-    quarantine = f"{target}/_quarantine"
-    seeded = f"{target}/_seeded"
-    if not sinks.path_exists(spark, seeded):
-        seed = history if history is not None else spark.createDataFrame([], SALES)
-        sinks.write_clean_parquet(seed.select(*SALES_COLUMNS), data)
-        sinks.mark_done(spark, seeded)
-    files = lines.select("file_name", "drop_date").distinct()
-    if sinks.path_exists(spark, log):
-        files = files.join(spark.read.parquet(log).select("file_name"), "file_name", "left_anti")
+    store = SalesStore(spark, target)
+    if history is not None and store.files().where("file_name IS NULL").isEmpty():
+        store.add(history.select(*SALES_COLUMNS), None, spark.createDataFrame([(None, None)], "file_name string, drop_date date"))
+    files = lines.select("file_name", "drop_date").distinct().join(store.files(), "file_name", "left_anti")
     pending_days = sorted(r[0] for r in files.select("drop_date").distinct().collect())
     step = days_per_run or max(1, len(pending_days))
-    runs = 0
-    for i in range(0, len(pending_days), step):
-        if max_runs is not None and runs >= max_runs:
+    for run, i in enumerate(range(0, len(pending_days), step)):
+        if run == max_runs:
             break
-        days = pending_days[i : i + step]
-        batch_files = files.where(F.col("drop_date").isin(days))
-        batch = lines.join(batch_files.select("file_name"), "file_name", "left_semi")
-        with X.classified_once(batch) as classified:
-            clean = cleaning.clean_sales(X.parsed_lines(classified).select(*RAW_COLUMNS))
-            append_new_rows(spark, clean, data)
-            X.rejected_lines(classified).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("drop_date").parquet(quarantine)
-        batch_files.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(log)
-        runs += 1
-    return sinks.read_clean_parquet(spark, data).select(*SALES_COLUMNS)
+        _load_files(store, lines, files.where(F.col("drop_date").isin(pending_days[i : i + step])))
+    return store.rows().select(*SALES_COLUMNS)
+
+
+def withdraw(spark: SparkSession, lines: DataFrame, target: str, day: dt.date) -> DataFrame:
+    """Take all files delivered on ``day`` out of the table at ``target``, as if they had never come.
+
+    A later load leaves out rows that the day brought first, so the loads from that day's on are made again from
+    ``lines`` without it, as one load. It takes their place in one log entry: a stop leaves the table as it was. The
+    day's files count as new afterwards and can be loaded again, corrected or not.
+    """
+    store = SalesStore(spark, target)
+    files = store.files()
+    first = files.where(F.col("drop_date") == F.lit(day)).agg(F.min("nth")).first()[0]
+    if first is not None:
+        later = files.where((F.col("nth") >= first) & F.col("file_name").isNotNull())
+        replaced = [r.load for r in later.select("load").distinct().collect()]
+        _load_files(store, lines, later.where(F.col("drop_date") != F.lit(day)).select("file_name", "drop_date"), (first, replaced))
+    return store.rows().select(*SALES_COLUMNS)
+
+
+def withdraw_delivery(spark: SparkSession, folder: str, target: str | None = None, day: dt.date = dt.date(2023, 11, 15)) -> DataFrame:
+    """The sales table after all files were loaded and one day's faulty delivery was taken back out."""
+    target = _out(spark, target, "sales-target")
+    incremental_sales_load(spark, folder, target)
+    return withdraw(spark, tables.csv_drops(spark, folder), target, day)
 
 
 def incremental_sales_load(

@@ -7,11 +7,15 @@ same call as writing to a local folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.marts import year_month
+from basketry.schema import SALES
 from basketry.session import scratch_dir
+from basketry.sources.versions import write_version
 
 MONTH_COLUMN = "invoice_month"
 
@@ -37,8 +41,8 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
 
 
 def snapshot_parquet(df: DataFrame, path: str) -> None:
-    """Write rows unchanged as Parquet, replacing the previous snapshot."""
-    df.write.mode("overwrite").parquet(path)
+    """Write rows unchanged as Parquet, as the next version of the snapshot at ``path``."""
+    write_version(df, path)
 
 
 def with_month(df: DataFrame, col: str = "invoice_date") -> DataFrame:
@@ -65,22 +69,21 @@ def read_clean_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish(df: DataFrame, uri: str) -> str:
-    """Publish cleaned lines to a filesystem URI (local, HDFS or object storage)."""
-    write_clean_parquet(df, uri)
-    return uri
+    """Publish cleaned lines below a filesystem URI (local, HDFS or object storage), by month; returns the new version's URI."""
+    return write_version(with_month(df).hint("rebalance", MONTH_COLUMN), uri, (MONTH_COLUMN,))
 
 
-def load_table(spark: SparkSession, uri: str, table: str, location: str, mode: str = "overwrite") -> DataFrame:
-    """Load published Parquet into catalog table ``table`` stored at ``location``.
+def load_table(spark: SparkSession, uri: str, table: str, location: str) -> DataFrame:
+    """Load published Parquet into the catalog as ``table``, replacing the rows of an earlier load.
 
-    The schema and the month partitions come from the files. ``overwrite`` is a full reload; ``append``
-    adds rows, so only an idempotent caller should use it.
+    The rows become a new table below ``location``, with the month partitions of the files. ``table`` is a view that
+    moves to it in one step when it is complete, so queries always find all old rows or all new ones.
     """
-    df = spark.read.parquet(uri)
-    months = [MONTH_COLUMN] if MONTH_COLUMN in df.columns else []
-    if months:
-        df = df.hint("rebalance", MONTH_COLUMN)
-    df.write.mode(mode).option("path", location).partitionBy(*months).saveAsTable(table)
+    df = spark.read.schema(with_month(spark.createDataFrame([], SALES)).schema).parquet(uri)
+    version = f"{table}_{uuid.uuid4().hex}"
+    rows = df.hint("rebalance", MONTH_COLUMN).write.option("path", f"{location}/{version}")
+    rows.partitionBy(MONTH_COLUMN).saveAsTable(version)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {version}")
     return spark.table(table)
 
 

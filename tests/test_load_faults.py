@@ -40,7 +40,7 @@ def test_stray_quotes_and_header_only_files(spark):
 def test_half_written_history_is_loaded_again(spark, small_dir):
     target = scratch_dir(spark, "stopped")
     history = cleaning.clean_sales(tables.retail_lines(spark, small_dir))
-    sinks.write_clean_parquet(history.select(*SALES_COLUMNS).limit(50), f"{target}/data")
+    sinks.write_clean_parquet(history.select(*SALES_COLUMNS).limit(50), f"{target}/data/load=load-stopped")
     loaded = etl.incremental_sales_load(spark, small_dir, target).count()
     assert loaded == etl.incremental_sales_load(spark, small_dir).count() > 50
 

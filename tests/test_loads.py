@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -12,7 +13,9 @@ from basketry.operators import cleaning
 from basketry.plans import etl
 from basketry.plans.sales import sales_history
 from basketry.schema import RAW_COLUMNS, SALES_COLUMNS
-from basketry.sources import sinks, tables
+from basketry.sources import sinks, tables, versions
+from basketry.sources.export_files import CURRENT_HEADER
+from basketry.sources.sales_store import SalesStore
 
 
 def _rows(df):
@@ -30,7 +33,7 @@ def test_incremental_load_resumes_and_reruns_add_nothing(spark, small_dir, tmp_p
     lines = tables.csv_drops(spark, small_dir)
     history = sales_history(spark, small_dir)
     etl.incremental_load(spark, lines, target, history, days_per_run=7, max_runs=2)
-    first = _rows(sinks.read_clean_parquet(spark, f"{target}/data"))
+    first = _rows(SalesStore(spark, target).rows())
     done = etl.incremental_load(spark, lines, target, history, days_per_run=7)
     want = _rows(_expected(spark, small_dir))
     assert _rows(done) == want
@@ -39,19 +42,52 @@ def test_incremental_load_resumes_and_reruns_add_nothing(spark, small_dir, tmp_p
     assert _rows(again) == want
 
 
-def test_crash_between_append_and_file_log_adds_nothing(spark, small_dir, tmp_path):
+def test_rows_of_a_stopped_load_do_not_count(spark, small_dir, tmp_path):
     target = str(tmp_path / "sales")
     lines = tables.csv_drops(spark, small_dir)
     history = sales_history(spark, small_dir)
     etl.incremental_load(spark, lines, target, history, days_per_run=5, max_runs=1)
-    # The next files' rows are appended, but the job stops before logging them.
-    logged = spark.read.parquet(f"{target}/_file_log").select("file_name")
-    pending = lines.join(logged, "file_name", "left_anti")
-    first_day = pending.select(F.min("drop_date")).scalar()
-    clean, _ = etl._clean_batch(pending.where(F.col("drop_date") == first_day))
-    etl.append_new_rows(spark, clean, f"{target}/data")
-    done = etl.incremental_load(spark, lines, target, history)
-    assert _rows(done) == _rows(_expected(spark, small_dir))
+    sinks.write_clean_parquet(history.limit(50), f"{target}/data/load=load-stopped")
+    assert _rows(etl.incremental_load(spark, lines, target, history)) == _rows(_expected(spark, small_dir))
+
+
+def _file(day, name, *lines):
+    return [(dt.date(2023, 11, day), name, k, line) for k, line in enumerate([CURRENT_HEADER, *lines])]
+
+
+def test_files_of_one_day_keep_their_rejected_lines(spark, tmp_path):
+    """Two loads of made-up files with one delivery day, into a table that starts empty."""
+    schema, target = "drop_date date, file_name string, line_no int, line string", str(tmp_path / "sales")
+    good, late = (f"{n},A,cup,2,2023-11-01 10:00:00,1.5,7.0,France" for n in (1, 2))
+    one, two = _file(1, "a.csv", good, "too,few"), _file(1, "b.csv", late, good, "1,A,cup,2,2023-11-01 10:00:60,1.5,7.0,France")
+    assert etl.incremental_load(spark, spark.createDataFrame([], schema), target).count() == 0
+    assert etl.incremental_load(spark, spark.createDataFrame(one, schema), target).count() == 1
+    assert etl.incremental_load(spark, spark.createDataFrame(one + two, schema), target).count() == 2
+    rejected = SalesStore(spark, target).rejected().select("file_name", "line_no", "reason").collect()
+    assert sorted(map(tuple, rejected)) == [("a.csv", 2, "field_count"), ("b.csv", 3, "bad_date")]
+
+
+def test_a_withdrawn_delivery_leaves_what_others_brought(spark, small_dir, tmp_path):
+    target, lines = str(tmp_path / "sales"), tables.csv_drops(spark, small_dir)
+    history, day = sales_history(spark, small_dir), dt.date(2023, 11, 15)
+    whole = _rows(etl.incremental_load(spark, lines, target, history, days_per_run=10))
+    want = _rows(etl.incremental_load(spark, lines.where(F.col("drop_date") != F.lit(day)), str(tmp_path / "without"), history))
+    assert want != whole
+    for _ in range(2):
+        assert _rows(etl.withdraw(spark, lines, target, day)) == want
+    assert not SalesStore(spark, target).rejected().where(F.col("drop_date") == F.lit(day)).count()
+    assert _rows(etl.withdraw(spark, lines, target, dt.date(2000, 1, 1))) == want
+    assert _rows(etl.incremental_load(spark, lines, target)) == whole
+
+
+def test_a_stopped_write_leaves_the_old_version(spark, tmp_path):
+    folder = str(tmp_path / "rows")
+    with pytest.raises(FileNotFoundError):
+        versions.newest(spark, folder)
+    for n in (3, 4):
+        assert spark.read.parquet(versions.write_version(spark.range(n), folder)).count() == n
+    spark.range(9).write.parquet(f"{folder}/version-stopped")
+    assert spark.read.parquet(versions.newest(spark, folder)).count() == 4
 
 
 def test_full_load_twice_gives_the_same_rows(spark, small_dir, tmp_path):
