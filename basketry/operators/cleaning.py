@@ -126,3 +126,9 @@ def stg_sales(sales: DataFrame) -> DataFrame:
 def positive_quantity(df: DataFrame) -> DataFrame:
     """Purchases only: lines with quantity > 0."""
     return df.where(F.col("quantity") > 0)
+
+
+def cancelled_lines(raw: DataFrame) -> DataFrame:
+    """Lines of cancellation invoices with a customer, exact repeats once, with their total."""
+    lines = drop_missing(raw, ["customer_id"]).where(is_cancellation())
+    return add_total_price(dedup_rows(lines.select(*RAW_COLUMNS)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketry.operators.cleaning import CLEAN_LINES_CTE
 
 from basketry.operators.cleaning import CLEAN_SALES_SQL
+from basketry.schema import MONEY
 
 CUSTOMER_LIFETIME_VALUE_SQL = f"""
 WITH {CLEAN_LINES_CTE}
@@ -52,6 +53,28 @@ SELECT strftime(invoice_date, '%Y-%m') AS year_month,
 FROM sales GROUP BY 1 ORDER BY 1
 """
 
+NET_MONTHLY_REVENUE_SQL = f"""
+WITH {CLEAN_LINES_CTE},
+cancelled AS (
+  SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+  FROM retail_lines WHERE customer_id IS NOT NULL AND invoice LIKE 'C%'
+),
+orders AS (SELECT invoice, min(invoice_date) AS ordered_at FROM sales WHERE invoice IS NOT NULL GROUP BY invoice),
+charged AS (
+  SELECT coalesce(ordered_at, invoice_date) AS day, CAST(CAST(quantity AS DECIMAL(18, 0)) * price AS DECIMAL(38, 4)) AS total,
+         ordered_at IS NULL AS lone
+  FROM cancelled LEFT JOIN orders ON orders.invoice = substr(cancelled.invoice, 2)
+),
+every AS (
+  SELECT invoice_date AS day, total_price AS gross, 0 AS cancelled, 0 AS lone FROM sales
+  UNION ALL SELECT day, 0, total, CAST(lone AS INT) FROM charged
+)
+SELECT strftime(day, '%Y-%m') AS year_month, CAST(sum(gross) AS DECIMAL(38, 4)) AS gross_revenue,
+       CAST(sum(cancelled) AS DECIMAL(38, 4)) AS cancelled_revenue,
+       CAST(sum(gross) + sum(cancelled) AS DECIMAL(38, 4)) AS net_revenue, CAST(sum(lone) AS BIGINT) AS unmatched
+FROM every GROUP BY 1
+"""
+
 
 def year_month(col: str = "invoice_date"):
     return F.date_format(F.col(col), "yyyy-MM")
@@ -133,3 +156,30 @@ SELECT strftime(f, '%Y-%m') AS cohort, CAST(date_diff('month', f, m) AS INTEGER)
        CAST(sum(spend) AS DECIMAL(38,4)) AS revenue
 FROM monthly JOIN first USING (customer_id) GROUP BY f, m
 """
+
+
+def net_monthly_revenue(sales: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """Revenue per month of the orders, less what was cancelled later.
+
+    ``sales`` are clean lines and ``cancelled`` the lines of cancellation invoices with ``total_price``. A cancellation
+    names its order by the number after the ``C`` and is charged to the month of the order's first line. Without
+    such an order it counts in its own month and as ``unmatched``. Orders are brought to one row before the join,
+    so an order with many lines doesn't multiply its cancellations.
+    """
+    orders = sales.where("invoice IS NOT NULL").groupBy("invoice").agg(F.min("invoice_date").alias("ordered_at"))
+    charged = cancelled.withColumn("invoice", F.expr("substring(invoice, 2)")).join(orders, "invoice", "left")
+    none = F.lit(0).cast(MONEY)
+    parts = [
+        sales.select(year_month().alias("year_month"), F.col("total_price").alias("gross"), none.alias("taken"), F.lit(False).alias("lone")),
+        charged.withColumn("at", F.coalesce("ordered_at", "invoice_date")).select(
+            year_month("at").alias("year_month"), none.alias("gross"), F.col("total_price").alias("taken"), F.col("ordered_at").isNull().alias("lone")
+        ),
+    ]
+    months = parts[0].unionByName(parts[1]).groupBy("year_month")
+    gross, taken = (F.sum(name).cast(MONEY) for name in ("gross", "taken"))
+    return months.agg(
+        gross.alias("gross_revenue"),
+        taken.alias("cancelled_revenue"),
+        (gross + taken).cast(MONEY).alias("net_revenue"),
+        F.count_if("lone").alias("unmatched"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import baskets
@@ -18,9 +18,10 @@ from basketry.operators import marts as M
 from basketry.operators import quality as Q
 from basketry.operators import reports as K
 from basketry.operators import rfm as rfm_ops
+from basketry.plans import etl
 from basketry.plans.sales import sales_history, staged_sales
 from basketry.session import scratch_dir
-from basketry.sources import sinks
+from basketry.sources import sinks, tables
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,30 +128,62 @@ def register_views(stg: DataFrame) -> dict[str, DataFrame]:
     return frames
 
 
+def _measured(frame: DataFrame, tests: list[tuple[str, str]]) -> tuple[DataFrame, Observation]:
+    """``frame``, and what its next write sees: the number of rows, and of those that fail a not-null test."""
+    seen = Observation()
+    nulls = [F.col(column).isNull() for column, test in tests if test == "not_null"]
+    failed = F.count_if(reduce(Column.__or__, nulls, F.lit(False)))
+    return frame.observe(seen, F.count(F.lit(1)).alias("rows"), failed.alias("failed")), seen
+
+
 def build_marts_from(stg: DataFrame, warehouse: str) -> DataFrame:
     """Register ``stg_sales``, materialise the six marts under ``warehouse``, test them.
 
     Returns (relation, row_count, failed_rows), one row per relation; failed tests
-    are reported, not raised.
+    are reported, not raised. Rows and nulls are counted while a relation is written; only a
+    uniqueness test reads it again.
     """
     spark = stg.sparkSession
-    stg = sinks.written_once(stg, "stg-sales")
+    measured, seen = _measured(stg, RELATION_TESTS["stg_sales"])
+    stg = sinks.written_once(measured, "stg-sales")
     stg.createOrReplaceTempView("stg_sales")
+    rows = [("stg_sales", seen.get["rows"], seen.get["failed"])]
     for name, frame in mart_frames(stg).items():
-        frame.write.mode("overwrite").option("path", f"{warehouse.rstrip('/')}/{name}").saveAsTable(name)
-    rows = []
-    # a temporary view of a mart's name would hide the table
-    database = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}"
-    for name in ["stg_sales"] + MART_NAMES:
-        rel = stg if name == "stg_sales" else spark.table(f"{database}.{name}")
-        tests = RELATION_TESTS.get(name)
-        if tests:
-            failed = Q.failing_rows(rel, tests).select(F.col("failed_rows"))
-        else:
-            failed = rel.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("failed_rows"))
-        count = rel.select(F.count(F.lit(1)).cast("bigint")).scalar()
-        rows.append(failed.select(F.lit(name).alias("relation"), count.alias("row_count"), "failed_rows"))
-    return reduce(DataFrame.unionByName, rows)
+        tests = RELATION_TESTS.get(name, [])
+        measured, seen = _measured(frame, tests)
+        measured.write.mode("overwrite").option("path", f"{warehouse.rstrip('/')}/{name}").saveAsTable(name)
+        failed = seen.get["failed"]
+        if any(test == "unique" for _, test in tests):
+            failed = Q.failing_rows(built_mart(spark, name), tests).first()[0]
+        rows.append((name, seen.get["rows"], failed))
+    return spark.createDataFrame(rows, "relation string, row_count bigint, failed_rows bigint")
+
+
+def built_mart(spark: SparkSession, name: str) -> DataFrame:
+    """A mart's table; a temporary view of the same name would hide it."""
+    return spark.table(f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}")
+
+
+def marts_after_daily_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load new files, rebuild all marts from the loaded sales table, and count the rows that the load changed.
+
+    A row is changed if the same relation, built from the history alone, has no equal row left to match it with.
+    """
+    base = (out or scratch_dir(spark, "daily-marts")).rstrip("/")
+    history = sinks.written_once(staged_sales(spark, folder), "history")
+    loaded = cleaning_sql.stg_sales(etl.incremental_sales_load(spark, folder, f"{base}/sales"))
+    built = build_marts_from(loaded, f"{base}/marts")
+    changed = []
+    for name, before in {"stg_sales": history, **mart_frames(history)}.items():
+        after = spark.table(name) if name == "stg_sales" else built_mart(spark, name)
+        changed.append((name, after.exceptAll(before.select(*after.columns)).count()))
+    changes = spark.createDataFrame(changed, "relation string, changed_rows bigint")
+    return built.join(changes, "relation").select("relation", "row_count", "changed_rows", "failed_rows")
+
+
+def net_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue less cancellations, which the sales table leaves out."""
+    return M.net_monthly_revenue(sales_history(spark, folder), cleaning_sql.cancelled_lines(tables.retail_lines(spark, folder)))
 
 
 def build_marts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.operators import approx as A
 from basketry.operators import features as FE
 from basketry.operators import interactions as I
 from basketry.operators import splits as S
+from basketry.operators.ranking import dense_index
 from basketry.operators.rfm import rfm_metrics as rfm_metrics_op
 from basketry.plans.sales import sales_history, staged_sales
 from basketry.session import scratch_dir
@@ -95,6 +97,16 @@ def tfidf_ngrams(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return _tfidf(spark, folder, out, ngram_range=(1, 2), min_df=5, max_df=0.7)
 
 
+def item_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF weights of words and pairs in dense coordinates, with a zero row for indexed products without text."""
+    weights = tfidf_ngrams(spark, folder)
+    terms = dense_index(weights, "term").withColumnRenamed("idx", "feature_idx")
+    items = item_index(spark, folder).withColumnRenamed("idx", "item_idx")
+    aligned = FE.align_item_features(items, weights.join(terms, "term").select("stock_code", "feature_idx", "weight"))
+    weight = F.coalesce("weight", F.lit(0.0)).alias("weight")
+    return aligned.join(items, "stock_code").select("item_idx", "stock_code", "feature_idx", weight)
+
+
 def history_features(spark: SparkSession, folder: str) -> DataFrame:
     split = per_user_split(spark, folder)
     return FE.history_features(split.where("side = 'train'"))

@@ -8,6 +8,7 @@ import pytest
 
 from basketry.operators import cleaning, marts, reports, rfm
 from basketry.plans import marts as mart_jobs
+from basketry.plans import recsys_data
 from basketry.plans import sales as sales_jobs
 
 from helpers import assert_same_rows, sql_frame
@@ -23,6 +24,7 @@ CASES = [
     (mart_jobs.customer_country, marts.CUSTOMER_COUNTRY_SQL, False),
     (mart_jobs.product_performance, marts.PRODUCT_PERFORMANCE_SQL, True),
     (mart_jobs.monthly_trend, marts.MONTHLY_TREND_SQL, True),
+    (mart_jobs.net_monthly_revenue, marts.NET_MONTHLY_REVENUE_SQL, False),
     (mart_jobs.kpi_summary, reports.KPI_SUMMARY_SQL, False),
     (mart_jobs.product_volume_share, reports.PRODUCT_VOLUME_SHARE_SQL, False),
     (mart_jobs.country_summary, reports.COUNTRY_SUMMARY_SQL, False),
@@ -50,3 +52,19 @@ def test_matches_reference_sql_on_odd_rows(spark, job, sql, ordered):
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables")
     assert_same_rows(job(spark, odd), sql_frame(odd, sql), ordered=ordered)
+
+
+def test_changes_after_a_load_follow_the_new_lines(spark, small_dir):
+    rows = {r.relation: r for r in mart_jobs.marts_after_daily_load(spark, small_dir).collect()}
+    before = {r.relation: r for r in mart_jobs.build_marts(spark, small_dir).collect()}
+    assert set(rows) == set(before) and all(0 < r.changed_rows <= r.row_count for r in rows.values())
+    assert rows["stg_sales"].changed_rows == rows["stg_sales"].row_count - before["stg_sales"].row_count
+
+
+def test_every_indexed_product_has_features(spark, small_dir):
+    rows = recsys_data.item_feature_matrix(spark, small_dir).collect()
+    weights = {(r.stock_code, r.weight) for r in recsys_data.tfidf_ngrams(spark, small_dir).collect()}
+    items = {r.stock_code: r.idx for r in recsys_data.item_index(spark, small_dir).collect()}
+    assert {r.stock_code: r.item_idx for r in rows} == items
+    assert {(r.stock_code, r.weight) for r in rows if r.weight} == {w for w in weights if w[0] in items}
+    assert all((r.feature_idx is None) == (r.weight == 0) for r in rows)
