@@ -31,7 +31,7 @@ PLACES = (
     rf"(?s)(?<!{_SIGN})(?=[+/_=\-]{{0,80}}[A-Za-z0-9])(?={_SIGN}{{16}}){BEFORE}({_SIGN}+){AFTER}",
     rf"(?s)(?<![A-Za-z0-9+/_=.\-])(?=[A-Za-z0-9+/_=.\-]{{16}})(?={_SIGN}++\.{_SIGN}){BEFORE}({_SIGN}++(?:\.{_SIGN}++)++){AFTER}",
     rf"(?si){_NAMED}{_GIVEN}[\"'`]?{BEFORE}({_VALUE}){AFTER}",
-    rf"""(?s)(?<=://[^\s/:@"']{{1,40}}:|\s-u ["']?[^\s/:@"']{{1,40}}:){BEFORE}([^\s@"'`]+){AFTER}""",
+    rf"""(?s)(?:://|\s-u ["']?)[^\s/:@"']{{1,40}}+:{BEFORE}([^\s@"'`]+){AFTER}""",
 )
 
 #: Words that make a token readable rather than random.
