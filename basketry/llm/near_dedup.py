@@ -5,9 +5,9 @@ each bin keeps its smallest value. An empty bin takes the value of another bin,
 its own sequence of random numbers. Bands of the signature are the keys under which
 similar documents meet. Under each key all documents are compared with one hub alone, the
 member that shares the most keys with others, so a group of any size makes a star and not
-all its pairs. Pairs are then confirmed on the full sets of shingles. Where documents of
-different components still meet, each is compared with hubs of other components, drawn
-anew in every round, until a round finds no link.
+all its pairs. Pairs are then confirmed on the full sets of shingles. Links that no hub shows
+are found among the documents that meet others: those of different components are compared
+where they share a rare part of their sets, which every similar pair does.
 """
 
 from __future__ import annotations
@@ -19,19 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm import exchange, text
+from basketry.llm import exchange, rare_shingles, text
 from basketry.llm.components import components, kept
 from basketry.session import ship_package
 from basketry.sources.tables import read_parquet, table_path
 
 BANDS, ROWS = 40, 6
-DRAWS = 4  # hubs for each key in the later rounds
 SIMILARITY = 80  # per cent
+FIRST_PART = 16  # one in so many documents joins components with many links before all are compared
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _SIEVE_BITS = 1 << 26  # 8 MB
 _GROUP_BYTES = 1 << 20  # texts compared together; each hub is sent once to every group that needs it
-_HUB_REPORT = "bucket int, block int, keys binary, ranks binary, docs binary, groups binary"
+_HUB_REPORT = "bucket int, block int, keys binary, ranks binary, docs binary"
 _HUBS = "block int, keys binary, hubs binary"
 
 
@@ -122,13 +122,6 @@ def _keys_of(table: pa.Table, bands: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(table.column("bands").to_pylist()), np.uint64), np.repeat(np.arange(table.num_rows), bands)
 
 
-def _repeated(keys: np.ndarray, rows: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys for each drawing of hubs in a turn (the first turn has one), their rows and the number of the drawing."""
-    draws = np.arange(DRAWS if turn else 1, dtype=np.uint64)
-    keys = (keys[None, :] + draws[:, None] * np.uint64(0xD1342543DE82EF95)).reshape(-1)
-    return keys, np.tile(rows, len(draws)), np.repeat(draws, len(rows))
-
-
 def _block(table: pa.Table) -> int:
     return table.column("block")[0].as_py() if table.num_rows else -1
 
@@ -138,26 +131,17 @@ def _report_members(table: pa.Table, bands: int, buckets: int) -> pa.Table:
     return exchange.report(_block(table), keys, table.column("doc_id").to_numpy()[rows], buckets)
 
 
-def _two_first(keys: np.ndarray, ranks: np.ndarray, docs: np.ndarray, groups: np.ndarray):
-    """Place of the first entry of each key by rank, and of the first entry from another group (-1: there is none)."""
+def _first_of_each(keys: np.ndarray, ranks: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Place of the first entry of each key by rank, then by document."""
     order = np.lexsort((docs, ranks, keys))
     new = np.ones(len(order), bool)
     new[1:] = keys[order][1:] != keys[order][:-1]
-    first, each = order[new], np.cumsum(new) - 1
-    other = np.flatnonzero(groups[order] != groups[first][each])
-    found, at = np.unique(each[other], return_index=True)
-    second = np.full(len(first), -1)
-    second[found] = order[other[at]]
-    return first, second
-
+    return order[new]
 
-def _report_hubs(table: pa.Table, answers: pa.Table, bands: int, buckets: int, turn: int) -> pa.Table:
-    """Offer hubs for the shared keys of a block: for each key one document, and one of another component.
 
-    In the first turn a document that meets more others is preferred. Later each drawing has a random order of
-    all documents, so that keys with the same documents choose the same few hubs.
-    """
-    out = {name: [] for name in ("bucket", "block", "keys", "ranks", "docs", "groups")}
+def _report_hubs(table: pa.Table, answers: pa.Table, bands: int, buckets: int) -> pa.Table:
+    """Offer a hub for each shared key of a block: the document that meets most others."""
+    out = {name: [] for name in ("bucket", "block", "keys", "ranks", "docs")}
     if table.num_rows and answers.num_rows:
         keys, rows = _keys_of(table, bands)
         known, meetings = exchange.unpack(answers)
@@ -165,71 +149,49 @@ def _report_hubs(table: pa.Table, answers: pa.Table, bands: int, buckets: int, t
         hit = known[at] == keys
         keys, rows, meetings = keys[hit], rows[hit], meetings[at[hit]]
         weight = np.bincount(rows, weights=meetings, minlength=table.num_rows)
-        keys, rows, draw = _repeated(keys, rows, turn)
-        docs, groups = (table.column(name).to_numpy()[rows] for name in ("doc_id", "component"))
-        if turn:
-            order = text.mix(docs.astype(np.uint64) + text.mix(draw + np.uint64(turn * DRAWS)))
-            ranks = (order >> np.uint64(32)).astype(np.uint32)
-        else:
-            ranks = (1023 - np.minimum(1023, 48 * np.log2(1 + weight))).astype(np.uint32)[rows]
-        first, second = _two_first(keys, ranks, docs, groups)
-        offered = np.concatenate((first, second[second >= 0]))
+        docs = table.column("doc_id").to_numpy()[rows]
+        ranks = (1023 - np.minimum(1023, 48 * np.log2(1 + weight))).astype(np.uint32)[rows]
+        offered = _first_of_each(keys, ranks, docs)
         home = (keys[offered] % np.uint64(buckets)).astype(np.int32)
         for bucket in np.unique(home):
             chosen = offered[home == bucket]
             out["bucket"].append(int(bucket))
             out["block"].append(_block(table))
-            for name, values in (("keys", keys), ("ranks", ranks), ("docs", docs), ("groups", groups)):
+            for name, values in (("keys", keys), ("ranks", ranks), ("docs", docs)):
                 out[name].append(values[chosen].tobytes())
     types = {"bucket": pa.int32(), "block": pa.int32()}
     return pa.table({name: pa.array(values, types.get(name, pa.binary())) for name, values in out.items()})
 
 
 def _choose_hubs(table: pa.Table) -> pa.Table:
-    """For each block, its keys under which components meet, each with a hub, its component and a hub of another one."""
+    """For each block, the hubs of its keys."""
     parts = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
-    keys, home = np.concatenate(parts), np.repeat(table.column("block").to_numpy(), [len(x) for x in parts])
     ranks = np.frombuffer(b"".join(table.column("ranks").to_pylist()), np.uint32)
-    docs, groups = (np.frombuffer(b"".join(table.column(name).to_pylist()), np.int64) for name in ("docs", "groups"))
-    first, second = _two_first(keys, ranks, docs, groups)
-    open_keys = second >= 0
-    first, second = first[open_keys], second[open_keys]
-    known, hubs = keys[first], np.stack((docs[first], groups[first], docs[second]), axis=1)
-    blocks, asked = [], []
-    if len(known):
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        hit = known[at] == keys
-        order = np.lexsort((at[hit], home[hit]))
-        at, home = at[hit][order], home[hit][order]
-        new = np.ones(len(at), bool)
-        new[1:] = (at[1:] != at[:-1]) | (home[1:] != home[:-1])
-        at, home = at[new], home[new]
-        blocks, cuts = np.unique(home, return_index=True)
-        asked = np.split(at, cuts[1:])
+    keys, docs = np.concatenate(parts), np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
+    first = _first_of_each(keys, ranks, docs)
+    known, hubs = keys[first], docs[first]
     return pa.table(
         {
-            "block": pa.array(blocks, pa.int32()),
-            "keys": pa.array([known[x].tobytes() for x in asked], pa.binary()),
-            "hubs": pa.array([hubs[x].tobytes() for x in asked], pa.binary()),
+            "block": table.column("block"),
+            "keys": table.column("keys"),
+            "hubs": pa.array([hubs[np.searchsorted(known, part)].tobytes() for part in parts], pa.binary()),
         }
     )
 
 
-def _star(table: pa.Table, answers: pa.Table, bands: int, turn: int) -> pa.Table:
-    """Pairs of each document with the hubs of its keys, always from another component."""
+def _star(table: pa.Table, answers: pa.Table, bands: int) -> pa.Table:
+    """Pairs of each document with the hubs of its keys."""
     pairs = np.zeros((0, 2), np.int64)
     if table.num_rows and answers.num_rows:
-        keys, rows, _ = _repeated(*_keys_of(table, bands), turn)
+        keys, rows = _keys_of(table, bands)
         known = np.frombuffer(b"".join(answers.column("keys").to_pylist()), np.uint64)
-        hubs = np.frombuffer(b"".join(answers.column("hubs").to_pylist()), np.int64).reshape(-1, 3)
+        hubs = np.frombuffer(b"".join(answers.column("hubs").to_pylist()), np.int64)
         order = np.argsort(known)
         known, hubs = known[order], hubs[order]
         at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
         hit = known[at] == keys
-        docs, groups = (table.column(name).to_numpy()[rows[hit]] for name in ("doc_id", "component"))
-        hub, hub_group, other = hubs[at[hit]].T
-        pairs = np.stack((docs, np.where(groups == hub_group, other, hub)), axis=1)
-        pairs = np.unique(pairs[docs != hub], axis=0)  # the other hub is compared with this one already
+        docs, hub = table.column("doc_id").to_numpy()[rows[hit]], hubs[at[hit]]
+        pairs = np.unique(np.stack((docs, hub), axis=1)[docs != hub], axis=0)
     return pa.table({"doc_id": pa.array(pairs[:, 0], pa.int64()), "hub": pa.array(pairs[:, 1], pa.int64())})
 
 
@@ -276,13 +238,11 @@ def _confirm(table: pa.Table, hubs: pa.Table, width: int, similarity: int) -> pa
     return pa.table({"doc_id": pa.array(pairs[:, 0]), "other": pa.array(pairs[:, 1])})
 
 
-def _stars(members: DataFrame, meetings: DataFrame, bands: int, buckets: int, turn: int) -> DataFrame:
-    """Pairs of ``doc_id`` and ``hub`` that meet under a key and are in different components."""
-    offers = exchange.with_answers(
-        members, meetings, lambda table, known: _report_hubs(table, known, bands, buckets, turn), _HUB_REPORT
-    )
+def _stars(members: DataFrame, meetings: DataFrame, bands: int, buckets: int) -> DataFrame:
+    """Pairs of ``doc_id`` and ``hub`` that meet under a key."""
+    offers = exchange.with_answers(members, meetings, lambda table, known: _report_hubs(table, known, bands, buckets), _HUB_REPORT)
     hubs = offers.groupBy("bucket").applyInArrow(_choose_hubs, _HUBS)
-    return exchange.with_answers(members, hubs, lambda table, known: _star(table, known, bands, turn), "doc_id long, hub long")
+    return exchange.with_answers(members, hubs, lambda table, known: _star(table, known, bands), "doc_id long, hub long")
 
 
 def _sifted(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -320,6 +280,17 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, width: int, similarity: int,
     )
 
 
+def _joined(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` (``doc_id``, ``component``) with the components joined that the links connect."""
+    for end in ("doc_id", "other"):
+        home = placed.select(F.col("doc_id").alias(end), F.col("component").alias(f"{end}_in"))
+        links = links.join(home, end)
+    moves = components(links.select("doc_id_in", "other_in"))
+    moves = moves.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    placed = placed.join(moves, "component", "left").withColumn("component", F.coalesce("joined", "component"))
+    return kept(placed.drop("joined"), "placed")
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 5, similarity: int = SIMILARITY, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -347,25 +318,19 @@ def near_duplicates(
     members = exchange.in_blocks(signed.join(first, "doc_id", "left_semi").select("doc_id", "bands"), "doc_id", buckets)
     reports = members.groupBy("block").applyInArrow(lambda table: _report_members(table, bands, buckets), exchange.REPORT)
     meetings = kept(exchange.shared_keys(reports, count=True), "meetings")
-    placed, turn = members.withColumn("component", F.col("doc_id")), 0
-    while True:
-        pairs = kept(_stars(placed, meetings, bands, buckets, turn), "pairs")
-        some = _sifted(texts, pairs.select("doc_id").union(pairs.select("hub").alias("doc_id")))
-        if turn == 0:  # all documents that meet another are in a pair by now
-            some = texts = kept(some, "texts")
-            size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-            groups = min(buckets, 1 + size // _GROUP_BYTES)
-            placed = kept(placed.join(texts, "doc_id", "left_semi"), "placed")
-        links = kept(_confirmed(some, pairs, width, similarity, groups), "links")
-        if turn and not links.limit(1).count():
-            break
-        for end in ("doc_id", "other"):
-            home = placed.select(F.col("doc_id").alias(end), F.col("component").alias(f"{end}_in"))
-            links = links.join(home, end)
-        moves = kept(components(links.select("doc_id_in", "other_in")), "moves")
-        moves = moves.select(F.col("node").alias("component"), F.col("component").alias("joined"))
-        placed = placed.join(moves, "component", "left").withColumn("component", F.coalesce("joined", "component"))
-        placed, turn = kept(placed.drop("joined"), "placed"), turn + 1
+    pairs = kept(_stars(members, meetings, bands, buckets), "pairs")
+    # every document that meets another is in a pair
+    texts = kept(_sifted(texts, pairs.select("doc_id").union(pairs.select("hub").alias("doc_id"))), "texts")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = min(buckets, 1 + size // _GROUP_BYTES)
+    placed = texts.select("doc_id", F.col("doc_id").alias("component"))
+    placed = _joined(placed, kept(_confirmed(texts, pairs, width, similarity, groups), "links"))
+    places = rare_shingles.places(
+        texts.join(placed, "doc_id"), lambda column: shingle_sets(column, width), similarity, groups, buckets
+    )
+    for one_in in (FIRST_PART, 1):
+        pairs = kept(rare_shingles.candidates(places, placed, similarity, one_in), "pairs")
+        placed = _joined(placed, kept(_confirmed(texts, pairs, width, similarity, groups), "links"))
     reached = placed.select(F.col("doc_id").alias("class_id"), "component")
     component = F.coalesce("component", "class_id", "doc_id")
     return classed.join(reached, "class_id", "left").select(

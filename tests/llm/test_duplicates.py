@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketry.llm import byte_dedup, components, near_dedup, substrings, suffixes
+from tests.llm.conftest import sentence
 
 
 @settings(max_examples=200, deadline=None)
@@ -80,6 +82,32 @@ def test_near_copies_match_all_pairs(docs, texts, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_single_links_among_many_edited_copies(spark):
+    """1,500 edited copies of one text, of which only ten pairs are similar enough."""
+    rng = random.Random(5)
+    page = sentence(9, 240).split()
+
+    def edited(words, edits):
+        words = list(words)
+        for place in rng.sample(range(len(words)), edits):
+            words[place] = f"x{rng.getrandbits(40)}"  # made up for the test
+        return words
+
+    pages = [edited(page, 16) for _ in range(1490)]
+    pages += [edited(pages[97 * k], 10) for k in range(10)]
+    sets = [set(zip(w, w[1:])) for w in pages]
+    shingles = {x: k for k, x in enumerate(set().union(*sets))}
+    held = np.zeros((len(sets), len(shingles)), np.float32)
+    for row, found in enumerate(sets):
+        held[row, [shingles[x] for x in found]] = 1
+    both, size = held @ held.T, held.sum(axis=1)
+    alike = np.argwhere(np.triu(100 * both >= 80 * (size[:, None] + size[None, :] - both), 1))
+    assert {(97 * k, 1490 + k) for k in range(10)} == {tuple(x) for x in alike.tolist()}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(pages)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, width=2).collect()}
+    assert got == {i: i for i in range(1490)} | {b: a for a, b in alike.tolist()}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 199), (199, 200), (None, 3)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
