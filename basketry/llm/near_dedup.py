@@ -329,8 +329,9 @@ def near_duplicates(
         texts.join(placed, "doc_id"), lambda column: shingle_sets(column, width), similarity, groups, buckets
     )
     for one_in in (FIRST_PART, 1):
-        pairs = kept(rare_shingles.candidates(places, placed, similarity, one_in), "pairs")
+        pairs = kept(rare_shingles.candidates(places, similarity, one_in), "pairs")
         placed = _joined(placed, kept(_confirmed(texts, pairs, width, similarity, groups), "links"))
+        places = places.drop("component").join(placed, "doc_id")
     reached = placed.select(F.col("doc_id").alias("class_id"), "component")
     component = F.coalesce("component", "class_id", "doc_id")
     return classed.join(reached, "class_id", "left").select(

@@ -20,7 +20,7 @@ from basketry.llm.components import kept
 
 _COUNTS = "bucket int, block int, keys binary, low binary, high binary, held binary"
 _SHARED = "block int, keys binary, held binary"
-_PLACES = "shingle long, doc_id long, size long, rest long"
+_PLACES = "shingle long, doc_id long, component long, size long, rest long"
 
 #: Yields the first row, the last, and row and hash of each different shingle, sorted.
 Sets = Callable[[pa.ChunkedArray], Iterator[tuple[int, int, np.ndarray, np.ndarray]]]
@@ -77,10 +77,10 @@ def _share(table: pa.Table) -> pa.Table:
 
 def _places(table: pa.Table, answers: pa.Table, sets: Sets, similarity: int) -> pa.Table:
     """The shared shingles at the head of each document's set; ``rest`` counts the set from that place on."""
-    found = [np.zeros((0, 4), np.int64)]
+    found = [np.zeros((0, 5), np.int64)]
     if table.num_rows and answers.num_rows:
         known, held = exchange.unpack(answers.select(["keys", "held"]).rename_columns(["keys", "owners"]))
-        ids = table.column("doc_id").to_numpy()
+        ids, component = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
         for a, b, owners, values in sets(table.column("text")) if len(known) else ():
             at = np.minimum(np.searchsorted(known, values), len(known) - 1)
             common = np.where(known[at] == values, held[at], 0)
@@ -89,9 +89,10 @@ def _places(table: pa.Table, answers: pa.Table, sets: Sets, similarity: int) ->
             size = np.bincount(owners, minlength=b - a)
             rest = np.cumsum(size)[owners] - np.arange(len(owners))
             head = (common > 0) & (100 * rest >= similarity * size[owners])
-            found.append(np.stack((values.view(np.int64), ids[a + owners], size[owners], rest), axis=1)[head])
+            rows = a + owners
+            found.append(np.stack((values.view(np.int64), ids[rows], component[rows], size[owners], rest), axis=1)[head])
     rows = np.concatenate(found)
-    return pa.table({name: pa.array(rows[:, k]) for k, name in enumerate(("shingle", "doc_id", "size", "rest"))})
+    return pa.table({name: pa.array(rows[:, k]) for k, name in enumerate(("shingle", "doc_id", "component", "size", "rest"))})
 
 
 def places(docs: DataFrame, sets: Sets, similarity: int, groups: int, buckets: int) -> DataFrame:
@@ -102,15 +103,14 @@ def places(docs: DataFrame, sets: Sets, similarity: int, groups: int, buckets: i
     return kept(exchange.with_answers(blocks, shared, lambda table, known: _places(table, known, sets, similarity), _PLACES), "places")
 
 
-def candidates(found: DataFrame, components: DataFrame, similarity: int, one_in: int = 1) -> DataFrame:
+def candidates(held: DataFrame, similarity: int, one_in: int = 1) -> DataFrame:
     """Pairs of ``doc_id`` and ``hub`` in different components that can be similar enough.
 
-    ``found`` comes from ``places``; ``components`` gives each ``doc_id`` its present ``component``. Most holders of
-    a common shingle are in one component. Its members are not paired with each other: one side of each pair
-    is always outside the component that holds the shingle most often. With ``one_in`` only that part of the
-    outer side is taken, which is enough to join components with many links between them.
+    ``held`` comes from ``places``. Most holders of a common shingle are in one component. Its members are not
+    paired with each other: one side of each pair is always outside the component that holds the shingle most
+    often. With ``one_in`` only that part of the outer side is taken, which is enough to join components with
+    many links between them.
     """
-    held = kept(found.join(components.select("doc_id", "component"), "doc_id"), "held")
     most = held.groupBy("shingle", "component").count().groupBy("shingle")
     most = most.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("met")).where("met > 1")
     outer = held.join(most, "shingle").where("component != main")
