@@ -9,8 +9,11 @@ model for serving.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from basketry.operators import scoring as R
 from basketry.operators import splits as S
 from basketry.plans.recsys_data import purchase_events
 from basketry.plans.sales import sales_history
-from basketry.session import scratch_dir
+from basketry.session import ensure_checkpoint_dir, scratch_dir, ship_package
 from basketry.sources import sinks, tables
 
 EVENT_COLUMNS = ["customer_id", "stock_code", "quantity", "invoice_date"]
@@ -33,6 +36,18 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return (out or scratch_dir(spark, name)).rstrip("/")
 
 
+def side_by_side(spark: SparkSession, fits: list[Callable[[], FactorModel]]) -> list[FactorModel]:
+    """Fit independent models at the same time; the models come in the order of ``fits``.
+
+    A fit is a row of short jobs, each with a slow last task. Jobs of the other fits use the cores that wait for it.
+    """
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    with ThreadPoolExecutor(max(1, len(fits))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
+        return [model.result() for model in running]
+
+
 def text_features(sales: DataFrame, ngrams: bool = False) -> tuple[DataFrame, FE.TfidfModel]:
     """(stock_code, feature, weight) TF-IDF item features of the item documents."""
     docs = FE.item_documents(sales)
@@ -85,8 +100,9 @@ def compare_on_split(split: DataFrame, k: int = 5) -> DataFrame:
     truth = split.where("side = 'test'").select("customer_id", "stock_code").distinct()
     users = truth.select("customer_id").distinct()
     rows = []
-    for name, fit in COLLABORATIVE_FITS.items():
-        metrics = evaluate_unseen(fit(train), train, truth, users, k)
+    models = side_by_side(split.sparkSession, [lambda fit=fit: fit(train) for fit in COLLABORATIVE_FITS.values()])
+    for name, model in zip(COLLABORATIVE_FITS, models):
+        metrics = evaluate_unseen(model, train, truth, users, k)
         rows.append(metrics.select(F.lit(name).alias("model"), "users", "hit_rate", "precision", "recall", "f1"))
     return reduce(DataFrame.unionByName, rows)
 
@@ -101,12 +117,13 @@ def cross_validate(assigned: DataFrame, fit, folds: int = 3, k: int = 5) -> Data
     per-fold F1, users = all customers.
     """
     rows = []
-    for fold in range(folds):
-        train = assigned.where(F.col("fold") != fold).select(*EVENT_COLUMNS)
+    parts = [assigned.where(F.col("fold") != fold).select(*EVENT_COLUMNS) for fold in range(folds)]
+    models = side_by_side(assigned.sparkSession, [lambda part=part: fit(part) for part in parts])
+    for fold, model in enumerate(models):
         test = assigned.where(F.col("fold") == fold)
         truth = test.select("customer_id", "stock_code").distinct()
         users = test.select("customer_id").distinct()
-        m = evaluate_with_seen(fit(train), truth, users, k)
+        m = evaluate_with_seen(model, truth, users, k)
         rows.append(m.select(F.lit(fold).cast("int").alias("fold"), "users", "precision", "recall", "f1"))
     per_fold = reduce(DataFrame.unionByName, rows).checkpoint(eager=True)
     all_users = assigned.select(F.count_distinct("customer_id").cast("bigint")).scalar()
