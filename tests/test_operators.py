@@ -9,6 +9,7 @@ import pytest
 from basketry.operators import cleaning, evaluation, features, interactions, scoring, splits
 from basketry.plans import marts as mart_jobs
 from basketry.plans.sales import staged_sales
+from basketry.schema import RAW_SALES
 
 
 def test_drop_cold_start_keeps_known_users_and_items(spark):
@@ -88,3 +89,12 @@ def test_copy_index_numbers_every_copy_across_chunks(spark, monkeypatch):
     got = Counter((r.x, r._copy) for r in hashing.with_copy_index(df, ["x", "y"]).collect())
     want = Counter([("a", i) for i in range(1, 11)] + [("b", i) for i in range(1, 4)] + [("c", 1)])
     assert got == want
+
+
+def test_repeats_are_compared_after_rows_are_dealt_out(spark):
+    """Comparing lines while they are read would hold a whole input split in memory."""
+    line = ("1", "A", None, 1, dt.datetime(2023, 1, 1), None, 7, "UK")
+    clean = cleaning.clean_sales(spark.createDataFrame([line, line], RAW_SALES))
+    assert clean.count() == 1
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Aggregate" not in plan.split("Exchange")[-1]
