@@ -98,3 +98,11 @@ def test_repeats_are_compared_after_rows_are_dealt_out(spark):
     assert clean.count() == 1
     plan = clean._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "Aggregate" not in plan.split("Exchange")[-1]
+
+
+def test_numbered_copies_are_counted_once(spark, tmp_path):
+    from basketry.functions import hashing
+
+    spark.range(5).write.parquet(f"{tmp_path}/rows")
+    numbered = hashing.with_copy_index(spark.read.parquet(f"{tmp_path}/rows"), ["id"])
+    assert numbered.count() == 5 and not [f for f in numbered.inputFiles() if f"{tmp_path}" in f]
