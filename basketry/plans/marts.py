@@ -24,6 +24,11 @@ from basketry.session import scratch_dir
 from basketry.sources import sinks, tables
 
 
+def staged_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging relation, written once for jobs that read it several times."""
+    return sinks.written_once(staged_sales(spark, folder), "stg-sales")
+
+
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     return M.customer_lifetime_value(staged_sales(spark, folder))
 
@@ -170,7 +175,7 @@ def marts_after_daily_load(spark: SparkSession, folder: str, out: str | None = N
     A row is changed if the same relation, built from the history alone, has no equal row left to match it with.
     """
     base = (out or scratch_dir(spark, "daily-marts")).rstrip("/")
-    history = sinks.written_once(staged_sales(spark, folder), "history")
+    history = staged_once(spark, folder)
     loaded = cleaning_sql.stg_sales(etl.incremental_sales_load(spark, folder, f"{base}/sales"))
     built = build_marts_from(loaded, f"{base}/marts")
     changed = []
@@ -200,7 +205,7 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_data_tests(spark: SparkSession, folder: str) -> DataFrame:
-    stg = staged_sales(spark, folder)
+    stg = staged_once(spark, folder)
     relations = {
         "stg_sales": stg,
         "rfm": rfm_ops.rfm(stg),
