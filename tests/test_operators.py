@@ -108,7 +108,7 @@ def test_numbered_copies_are_counted_once(spark, tmp_path):
     assert numbered.count() == 5 and not [f for f in numbered.inputFiles() if f"{tmp_path}" in f]
 
 
-@pytest.mark.parametrize("job", ["mart_data_tests"])
+@pytest.mark.parametrize("job", ["top_customers", "mart_data_tests"])
 def test_jobs_that_read_the_staging_relation_often_clean_it_once(spark, small_dir, job):
     files = getattr(mart_jobs, job)(spark, small_dir).inputFiles()
     assert not [f for f in files if "retail_lines" in f]
