@@ -112,3 +112,9 @@ def test_numbered_copies_are_counted_once(spark, tmp_path):
 def test_jobs_that_read_the_staging_relation_often_clean_it_once(spark, small_dir, job):
     files = getattr(mart_jobs, job)(spark, small_dir).inputFiles()
     assert not [f for f in files if "retail_lines" in f]
+
+
+def test_many_lines_are_compared_by_more_tasks_than_shuffle_partitions(spark):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert cleaning.comparing_tasks(spark.range(100 * partitions), 10) == [10 * partitions]
+    assert cleaning.comparing_tasks(spark.range(100), 100) == []
