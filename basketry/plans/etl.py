@@ -75,7 +75,8 @@ def etl_daily_full_load(
 
 def _load_snapshot(spark: SparkSession, base: str, publish_uri: str | None, table: str) -> DataFrame:
     """Clean the snapshot of raw rows, publish the clean rows and replace the sales table by them."""
-    clean = cleaning.clean_sales(tables.read_parquet(spark, versions.newest(spark, f"{base}/raw_snapshot")))
+    raw = tables.read_parquet(spark, versions.newest(spark, f"{base}/raw_snapshot"))
+    clean = cleaning.clean_sales(sinks.with_month(raw), sinks.MONTH_COLUMN)
     uri = sinks.publish(clean, publish_uri or f"{base}/published/sales")
     loaded = sinks.load_table(spark, uri, table, f"{base}/warehouse/{table}")
     return loaded.select(*SALES_COLUMNS)
@@ -114,7 +115,7 @@ def incremental_load(
     """
     store = SalesStore(spark, target)
     if history is not None and store.files().where("file_name IS NULL").isEmpty():
-        store.add(history.select(*SALES_COLUMNS), None, spark.createDataFrame([(None, None)], "file_name string, drop_date date"))
+        store.add(history, None, spark.createDataFrame([(None, None)], "file_name string, drop_date date"))
     files = lines.select("file_name", "drop_date").distinct().join(store.files(), "file_name", "left_anti")
     pending_days = sorted(r[0] for r in files.select("drop_date").distinct().collect())
     step = days_per_run or max(1, len(pending_days))
@@ -154,7 +155,7 @@ def incremental_sales_load(
 ) -> DataFrame:
     """History of retail_lines plus every export file, each clean row once."""
     target = _out(spark, target, "sales-target")
-    history = cleaning.clean_sales(tables.retail_lines(spark, folder))
+    history = cleaning.clean_sales(sinks.with_month(tables.retail_lines(spark, folder)), sinks.MONTH_COLUMN)
     return incremental_load(spark, tables.csv_drops(spark, folder), target, history, days_per_run)
 
 

@@ -66,8 +66,8 @@ class SalesStore:
         months = sinks.month_values(clean) if present else []
         if months:
             known = self.rows(present).where(sinks.months_filter(months)).select(*SALES_COLUMNS)
-            clean = clean.alias("l").join(known.alias("r"), null_safe_key(SALES_COLUMNS), "left_anti")
-        sinks.write_clean_parquet(clean.select(*SALES_COLUMNS), f"{self.folder}/data/load={name}")
+            clean = clean.select(*SALES_COLUMNS).alias("l").join(known.alias("r"), null_safe_key(SALES_COLUMNS), "left_anti")
+        sinks.write_clean_parquet(clean, f"{self.folder}/data/load={name}")
         if rejected is not None:
             rejected.write.parquet(f"{self.folder}/_quarantine/load={name}")
         nth = (self._read("_log", LOG).agg(F.max("nth")).first()[0] or 0) + 1

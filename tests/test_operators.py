@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
+from pyspark.testing import assertDataFrameEqual
 
 from basketry.operators import cleaning, evaluation, features, interactions, scoring, splits
 from basketry.plans import marts as mart_jobs
 from basketry.plans.sales import staged_sales
-from basketry.schema import RAW_SALES
+from basketry.schema import RAW_SALES, SALES_COLUMNS
+from basketry.sources import sinks
 
 
 def test_drop_cold_start_keeps_known_users_and_items(spark):
@@ -118,3 +121,14 @@ def test_many_lines_are_compared_by_more_tasks_than_shuffle_partitions(spark):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert cleaning.comparing_tasks(spark.range(100 * partitions), 10) == [10 * partitions]
     assert cleaning.comparing_tasks(spark.range(100), 100) == []
+
+
+def test_lines_cleaned_by_month_are_not_shuffled_again_for_writing(spark, tmp_path):
+    rows = [(f"{i}", "A", None, 1, dt.datetime(2023, 1 + i % 3, 1), Decimal(2), 7, "France") for i in range(30)]
+    raw = spark.createDataFrame(rows + rows[:5], RAW_SALES)
+    clean = cleaning.clean_sales(sinks.with_month(raw), sinks.MONTH_COLUMN)
+    assert "Rebalance" not in sinks.by_month(clean)._jdf.queryExecution().optimizedPlan().toString()
+    sinks.write_clean_parquet(clean, str(tmp_path / "sales"))
+    written = sinks.read_clean_parquet(spark, str(tmp_path / "sales"))
+    assertDataFrameEqual(written.select(*SALES_COLUMNS), cleaning.clean_sales(raw).select(*SALES_COLUMNS))
+    assert len(list((tmp_path / "sales").glob("*/*.parquet"))) == 3
