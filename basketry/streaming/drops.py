@@ -20,6 +20,8 @@ writes a volume proportional to its own size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,21 +82,24 @@ class DropStore:
             .parquet(path)
         )
 
-    def seed(self, history: DataFrame | None, totals: DataFrame | None = None) -> None:
+    def seed(self, history: DataFrame | None, totals: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Start from ``history`` (clean lines) and its customer ``totals`` as batch -1.
 
+        The lines are written first, and everything else is worked out from what was written.
+
         Nothing happens if that was finished before; a start that stopped halfway is made again.
         """
         if sinks.path_exists(self.spark, f"{self.root}/_seeded"):
             return
         if history is None:
             history = self.spark.createDataFrame([], SALES)
-        rows = sinks.with_month(history.select(*SALES_COLUMNS)).withColumn(BATCH, F.lit(-1).cast("long"))
+        rows = sinks.by_month(history).withColumn(BATCH, F.lit(-1).cast("long"))
         self._write(rows, self.rows, [BATCH, sinks.MONTH_COLUMN])
+        history = self._visible(self.rows, ROWS_SCHEMA, set())
         pairs = history.where(F.col("invoice").isNotNull()).select("customer_id", "invoice").distinct()
         self._write(pairs.withColumn(BATCH, F.lit(-1).cast("long")), self.pairs, [BATCH])
         if totals is not None:
-            self.write_delta("customers", totals, -1)
+            self.write_delta("customers", totals(history), -1)
         sinks.mark_done(self.spark, f"{self.root}/_seeded")
 
     def committed(self) -> set[int]:
@@ -208,11 +213,14 @@ def stream_monthly_revenue(stream: DataFrame, root: str) -> DataFrame:
 def stream_lifetime_value(stream: DataFrame, root: str, history: DataFrame) -> DataFrame:
     """Per customer lifetime value, distinct orders and last purchase, history plus stream."""
     store = DropStore(stream.sparkSession, root)
-    totals = history.groupBy("customer_id").agg(
-        F.sum("total_price").cast("decimal(38,4)").alias("lifetime_value"),
-        F.count_distinct("invoice").cast("bigint").alias("orders"),
-        F.max("invoice_date").alias("last_purchase"),
-    )
+
+    def totals(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("customer_id").agg(
+            F.sum("total_price").cast("decimal(38,4)").alias("lifetime_value"),
+            F.count_distinct("invoice").cast("bigint").alias("orders"),
+            F.max("invoice_date").alias("last_purchase"),
+        )
+
     store.seed(history, totals)
 
     def handle(fresh: DataFrame, batch_id: int, done: set[int]) -> None:
