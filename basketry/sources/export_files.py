@@ -66,17 +66,16 @@ def _unquote(field: Column) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' or 'M/d/yyyy H:mm' to timestamp_ntz; null when neither fits.
 
-    The digit groups are extracted once; the pattern test decides their order.
-    Invalid values (month 13, 31 February, second 60) give null.
+    A pattern test decides between them, since a cast alone would accept more. Digit groups are only extracted where the
+    month comes first. Invalid values (month 13, 31 February, second 60) give null.
     """
     parts = F.regexp_extract_all(text, F.lit(r"(\d+)"), 1)
 
     def part(i: int) -> Column:
         return F.element_at(parts, i).cast("int")
 
-    iso = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)"))
     us = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0).cast("decimal(8,6)"))
-    return F.when(text.rlike(ISO_DATE), F.when(part(6) < 60, iso)).when(text.rlike(US_DATE), us)
+    return F.when(text.rlike(ISO_DATE), text.try_cast("timestamp_ntz")).when(text.rlike(US_DATE), us)
 
 
 def _header_style() -> Column:

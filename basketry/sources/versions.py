@@ -27,7 +27,7 @@ def write_version(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()
     """Write ``df`` as the next version of ``folder`` and return the version's path."""
     name = f"version-{uuid.uuid4().hex}"
     path = f"{folder.rstrip('/')}/{name}"
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).option("compression", "zstd").parquet(path)
     finish(df.sparkSession, folder, name)
     return path
 
