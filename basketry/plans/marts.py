@@ -22,6 +22,7 @@ from basketry.plans import etl
 from basketry.plans.sales import sales_history, staged_sales
 from basketry.session import scratch_dir
 from basketry.sources import sinks, tables
+from basketry.sources.sales_store import SalesStore
 
 
 def staged_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,14 +174,16 @@ def marts_after_daily_load(spark: SparkSession, folder: str, out: str | None = N
     """Load new files, rebuild all marts from the loaded sales table, and count the rows that the load changed.
 
     A row is changed if the same relation, built from the history alone, has no equal row left to match it with.
+    The load leaves the history as it is and puts new lines beside it, so the changed lines of ``stg_sales`` are those.
     """
     base = (out or scratch_dir(spark, "daily-marts")).rstrip("/")
-    history = staged_once(spark, folder)
     loaded = cleaning_sql.stg_sales(etl.incremental_sales_load(spark, folder, f"{base}/sales"))
     built = build_marts_from(loaded, f"{base}/marts")
-    changed = []
-    for name, before in {"stg_sales": history, **mart_frames(history)}.items():
-        after = spark.table(name) if name == "stg_sales" else built_mart(spark, name)
+    store = SalesStore(spark, f"{base}/sales")
+    filled = store.history()
+    changed = [("stg_sales", store.rows([load for load in store.loads() if load not in filled]).count())]
+    for name, before in mart_frames(cleaning_sql.stg_sales(store.rows(filled))).items():
+        after = built_mart(spark, name)
         changed.append((name, after.exceptAll(before.select(*after.columns)).count()))
     changes = spark.createDataFrame(changed, "relation string, changed_rows bigint")
     return built.join(changes, "relation").select("relation", "row_count", "changed_rows", "failed_rows")

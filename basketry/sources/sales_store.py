@@ -44,6 +44,10 @@ class SalesStore:
         files = self.files() if before is None else self.files().where(F.col("nth") < before)
         return [r.load for r in files.select("load").distinct().collect()]
 
+    def history(self) -> list[str]:
+        """Names of the loads that came without files: the history that the table was filled with first."""
+        return [r.load for r in self.files().where("file_name IS NULL").select("load").distinct().collect()]
+
     def _counted(self, part: str, schema, loads: list[str] | None) -> DataFrame:
         return self._read(part, schema).where(F.col("load").isin(self.loads() if loads is None else loads))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketry.models.store import FactorModel
 from basketry.operators import cleaning
-from basketry.plans import etl
+from basketry.plans import etl, marts
 from basketry.plans.sales import sales_history
 from basketry.schema import RAW_COLUMNS, SALES_COLUMNS
 from basketry.sources import sinks, tables, versions
@@ -120,3 +120,12 @@ def test_model_save_and_load_round_trip(spark, small_dir, tmp_path):
             map(lambda r: (r[0], tuple(r[1]), r[2]), b.collect())
         )
     assert {r.part: r.rows for r in loaded.summary().collect()}["item_index"] == items.count()
+
+
+@pytest.mark.parametrize("job", [marts.marts_after_daily_load])
+def test_history_is_cleaned_once_for_a_comparison_with_it(spark, small_dir, tmp_path, monkeypatch, job):
+    cleaned = []
+    whole = cleaning.clean_sales
+    monkeypatch.setattr(cleaning, "clean_sales", lambda raw, *more: cleaned.append(raw) or whole(raw, *more))
+    job(spark, small_dir, str(tmp_path / "out"))
+    assert len(cleaned) == 2  # the history and the new files
