@@ -172,9 +172,14 @@ def rfm_after_daily_load(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def segment_migration(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Each customer's RFM segment before and after the day's load, and whether it changed."""
-    history = cleaning.stg_sales(cleaning.clean_sales(tables.retail_lines(spark, folder)))
+    """Each customer's RFM segment before and after the day's load, and whether it changed.
+
+    The load leaves the clean history in the sales table, so the earlier segments are worked out from there.
+    """
+    base = _out(spark, out, "rfm-daily")
+    after = rfm_after_daily_load(spark, folder, base).select("customer_id", F.col("segment_name").alias("segment_after"))
+    store = SalesStore(spark, f"{base}/sales")
+    history = cleaning.stg_sales(store.rows(store.history()))
     before = rfm_ops.rfm_segments(rfm_ops.rfm(history)).select("customer_id", F.col("segment_name").alias("segment_before"))
-    after = rfm_after_daily_load(spark, folder, out).select("customer_id", F.col("segment_name").alias("segment_after"))
     moved = F.coalesce(F.col("segment_before") != F.col("segment_after"), F.lit(False)).alias("moved")
     return after.join(before, "customer_id", "left").select("customer_id", "segment_before", "segment_after", moved)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketry.models.store import FactorModel
 from basketry.operators import cleaning
 from basketry.plans import etl, marts
-from basketry.plans.sales import sales_history
+from basketry.plans.sales import rfm_segments, sales_history
 from basketry.schema import RAW_COLUMNS, SALES_COLUMNS
 from basketry.sources import sinks, tables, versions
 from basketry.sources.export_files import CURRENT_HEADER
@@ -122,10 +122,16 @@ def test_model_save_and_load_round_trip(spark, small_dir, tmp_path):
     assert {r.part: r.rows for r in loaded.summary().collect()}["item_index"] == items.count()
 
 
-@pytest.mark.parametrize("job", [marts.marts_after_daily_load])
+@pytest.mark.parametrize("job", [etl.segment_migration, marts.marts_after_daily_load])
 def test_history_is_cleaned_once_for_a_comparison_with_it(spark, small_dir, tmp_path, monkeypatch, job):
     cleaned = []
     whole = cleaning.clean_sales
     monkeypatch.setattr(cleaning, "clean_sales", lambda raw, *more: cleaned.append(raw) or whole(raw, *more))
     job(spark, small_dir, str(tmp_path / "out"))
     assert len(cleaned) == 2  # the history and the new files
+
+
+def test_segments_before_a_load_are_those_of_the_history(spark, small_dir):
+    got = {r.customer_id: r.segment_before for r in etl.segment_migration(spark, small_dir).collect()}
+    want = {r.customer_id: r.segment_name for r in rfm_segments(spark, small_dir).collect()}
+    assert {customer: name for customer, name in got.items() if name} == want
