@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import tracemalloc
 
 import numpy as np
@@ -40,6 +41,20 @@ def test_training_does_not_clean_its_lines_again(spark, lines, monkeypatch):
     assert "Aggregate" not in given[0]._jdf.queryExecution().executedPlan().toString()
 
 
+def test_final_model_is_fitted_while_models_are_compared(spark, lines, monkeypatch):
+    both = threading.Barrier(2)
+
+    def wait(*_):
+        both.wait(60)
+        raise Reached
+
+    monkeypatch.setattr(training, "purchase_events", lambda *_: lines.drop("description"))
+    monkeypatch.setattr(training, "compare_on_split", wait)
+    monkeypatch.setattr(training.M, "fit_als", wait)
+    with pytest.raises(Reached):
+        training.collaborative_train_recommend(spark, "")
+
+
 @pytest.mark.parametrize("updates", [0, 3])
 def test_a_step_needs_little_memory_besides_the_parameters(updates):
     table, rows = Params(np.ones((20_000, 64), np.float32)), np.arange(20_000)
